@@ -11,8 +11,8 @@ blended AS (
          c.product_name, c.price, c.margin, c.stock, 0.0 AS relevance,
          printf('%.4f',
            (CASE WHEN k.user_id % 2 = 0 THEN 0.92 ELSE 0.86 END)::DOUBLE * 0.0
-           + (CASE WHEN k.user_id % 2 = 0 THEN 0.05 ELSE 0.10 END)::DOUBLE * coalesce(least(c.margin / 15.0, 1.0), 0.0)
-           + (CASE WHEN k.user_id % 2 = 0 THEN 0.03 ELSE 0.04 END)::DOUBLE * coalesce(least(c.stock::DOUBLE / 200.0, 1.0), 0.0))::DOUBLE AS score
+           + (CASE WHEN k.user_id % 2 = 0 THEN 0.05 ELSE 0.10 END)::DOUBLE * CASE WHEN c.margin IS NULL THEN 0.0 ELSE least(c.margin / 15.0, 1.0) END
+           + (CASE WHEN k.user_id % 2 = 0 THEN 0.03 ELSE 0.04 END)::DOUBLE * CASE WHEN c.stock IS NULL THEN 0.0 ELSE least(c.stock::DOUBLE / 200.0, 1.0) END)::DOUBLE AS score
   FROM knn k LEFT JOIN catalog c ON k.product_id = c.product_id),
 served AS (
   SELECT user_id, group_name, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, retrieval_rank)::INTEGER AS rank,
