@@ -1,9 +1,9 @@
 """A/B experiment operators: event validation, assignment, attribution and funnels.
 
-Event payloads are parsed once with ``try_parse_json`` into a VARIANT, which
-keeps JSON types: an id sent as a number and one sent as a digit string are
-both accepted, while ``null``, objects, fractions and text are not. All rules
-are native expressions, so validation runs inside generated code.
+Event payloads are parsed once with ``from_json`` into a typed struct: an id
+sent as a number and one sent as a digit string are both accepted, while
+``null``, objects, fractions and text are not. All rules are native
+expressions, so validation runs inside generated code.
 """
 
 from __future__ import annotations
@@ -21,41 +21,27 @@ VARIANT_LABELS = {"control": "A (Control)", "margin_boost": "B (Margin Boost)"}
 DEFAULT_EXPERIMENT = "rerank_weights_v1"
 ASSIGNMENT_TTL_SECONDS = 7 * 24 * 3600
 
-_INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _ID_TEXT = r"^-?[0-9]+$"
-
-
-def _json_type(v: F.Column, path: str) -> F.Column:
-    """Type name of the JSON value at ``path`` (e.g. BIGINT, STRING, VOID); null if absent."""
-    return F.call_function("schema_of_variant", F.call_function("variant_get", v, F.lit(path)))
-
-
-def _is_number(t: F.Column) -> F.Column:
-    return t.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-
-
-def _parsed_id(v: F.Column, payload: F.Column, key: str) -> F.Column:
-    """The id as bigint when it is a JSON integer or a string of ASCII digits, else null."""
-    t = _json_type(v, f"$.{key}")
-    text = F.get_json_object(payload, f"$.{key}")
-    typed_ok = t.isin(*_INT_TYPES, "STRING") | t.rlike(r"^DECIMAL\(\d+,0\)$")
-    ok = typed_ok & text.rlike(_ID_TEXT)
-    return F.when(ok, text.try_cast("bigint"))
-
-
-def _token(v: F.Column, key: str) -> F.Column:
-    t = _json_type(v, f"$.{key}")
-    s = F.call_function("try_variant_get", v, F.lit(f"$.{key}"), F.lit("string"))
-    return F.when(t == "STRING", normalize_token(s))
-
-
-def _amount(v: F.Column, key: str) -> tuple[F.Column, F.Column]:
-    """(value, ok): a JSON number, or absent (0.0). Explicit null or other types are not ok."""
-    t = _json_type(v, f"$.{key}")
-    absent = t.isNull()
-    value = F.when(absent, F.lit(0.0)).otherwise(
-        F.call_function("try_variant_get", v, F.lit(f"$.{key}"), F.lit("double")))
-    ok = absent | (_is_number(t) & value.isNotNull())
+_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+# Ids and enums are read as JSON text: numbers keep their literal text (so 12.0 or
+# 1e3 fail the digit check) and strings their content. Amounts are read as
+# VARIANT so that an absent key, a JSON null and a quoted number differ.
+PAYLOAD_SCHEMA = ("struct<user_id:string, product_id:string, event_type:string, experiment_group:string, "
+                  "revenue:variant, margin:variant>")
+
+
+def _parsed_id(text: F.Column) -> F.Column:
+    """The id as bigint when it is a JSON integer or a string of ASCII digits fitting 64 bits."""
+    return F.when(text.rlike(_ID_TEXT), text.try_cast("bigint"))
+
+
+def _amount(v: F.Column) -> tuple[F.Column, F.Column]:
+    """(value, ok): a JSON number, or absent (0.0). An explicit null or any other type is not ok."""
+    t = F.call_function("schema_of_variant", v)
+    is_number = t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+    value = F.when(v.isNull(), F.lit(0.0)).when(
+        is_number, F.call_function("try_variant_get", v, F.lit("$"), F.lit("double")))
+    ok = v.isNull() | (is_number & value.isNotNull())
     return value, ok
 
 
@@ -64,25 +50,22 @@ def validate_events(raw: DataFrame) -> DataFrame:
 
     Checks run in order and the first failure wins: bad_json, bad_user_id,
     bad_product_id, bad_event_type, bad_group, bad_revenue, bad_margin.
-    Rejected rows carry nulls in the parsed columns.
+    Rejected rows carry nulls in the parsed columns. The payload is parsed once
+    into a typed struct (plus a key listing that tells objects from other JSON).
     """
     payload = F.col("payload")
-    v = F.call_function("try_parse_json", payload)
-    staged = raw.select("arrived_at", "file_seq", "payload", v.alias("_v"))
-    vc = F.col("_v")
-    is_object = F.coalesce(F.call_function("schema_of_variant", vc).startswith("OBJECT"), F.lit(False))
-    user_id = _parsed_id(vc, payload, "user_id")
-    product_id = _parsed_id(vc, payload, "product_id")
-    event_type = _token(vc, "event_type")
-    group = _token(vc, "experiment_group")
-    revenue, revenue_ok = _amount(vc, "revenue")
-    margin, margin_ok = _amount(vc, "margin")
+    staged = raw.select("arrived_at", "file_seq",
+                        F.from_json(payload, PAYLOAD_SCHEMA).alias("_j"),
+                        F.json_object_keys(payload).isNotNull().alias("_obj"))
+    revenue, revenue_ok = _amount(F.col("_j.revenue"))
+    margin, margin_ok = _amount(F.col("_j.margin"))
     parsed = staged.select(
         "arrived_at", "file_seq",
-        user_id.alias("user_id"), product_id.alias("product_id"),
-        event_type.alias("event_type"), group.alias("experiment_group"),
+        _parsed_id(F.col("_j.user_id")).alias("user_id"), _parsed_id(F.col("_j.product_id")).alias("product_id"),
+        normalize_token(F.col("_j.event_type")).alias("event_type"),
+        normalize_token(F.col("_j.experiment_group")).alias("experiment_group"),
         revenue.alias("revenue"), margin.alias("margin"),
-        is_object.alias("_obj"), revenue_ok.alias("_rev_ok"), margin_ok.alias("_mar_ok"))
+        "_obj", revenue_ok.alias("_rev_ok"), margin_ok.alias("_mar_ok"))
     reason = (F.when(~F.col("_obj"), "bad_json")
               .when(F.col("user_id").isNull(), "bad_user_id")
               .when(F.col("product_id").isNull(), "bad_product_id")

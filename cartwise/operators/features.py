@@ -22,8 +22,15 @@ OFFLINE_PRICE, OFFLINE_MARGIN, OFFLINE_STOCK = 4.0, 1.5, 120
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with exact repeated rows counted once."""
-    return lines.select("order_id", "product_id", "add_to_cart_order", "reordered").distinct()
+    """Order lines with exact repeated rows counted once.
+
+    Lines are hash-partitioned by order id first: the deduplication then runs
+    inside those partitions without a second exchange, and a following join
+    with the orders table on order id reuses the same partitioning, so the
+    largest table is shuffled once for both steps.
+    """
+    return (lines.select("order_id", "product_id", "add_to_cart_order", "reordered")
+            .repartition("order_id").distinct())
 
 
 def interactions(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -59,6 +59,20 @@ def write_json_records(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("errorifexists").json(path)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    Used where an expensive derived table (such as the parsed event feed)
+    feeds filters and several consumers: reading the written copy cuts the
+    lineage and stops the optimizer from re-evaluating the derivation inside
+    every pushed-down predicate.
+    """
+    from cartwise.session import new_work_dir
+    path = f"{new_work_dir(df.sparkSession, name)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
