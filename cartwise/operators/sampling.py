@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.operators.catalog import distinct_products
+from cartwise.sources.sinks import stage
 
 
 def global_row_number(df: DataFrame, order_cols: list, name: str = "row_idx",
@@ -21,7 +22,9 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "row_idx",
     Rows are range-partitioned and sorted within partitions; each row's index
     is its position in the partition plus the row count of all earlier
     partitions. Only the per-partition counts (one row per partition) are
-    combined globally.
+    combined globally. The partitioned rows are written once before the counts
+    are taken, so positions and offsets come from the same evaluation (range
+    bounds are sampled and could differ between two evaluations).
     """
     sort_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -31,6 +34,7 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "row_idx",
               .withColumn("_pos", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
     ranged = ranged.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33))
+    ranged = stage(ranged, "row-number")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
