@@ -43,3 +43,13 @@ def test_in_batch_negatives_laws(spark):
 
     assert sorted(map(key, rows)) == sorted(map(key, again.collect()))
     assert out.where(F.col("label") == 1).count() == pairs.count()
+
+
+def test_training_pairs_are_stable_across_runs(spark, sf001):
+    from cartwise.plans import training_jobs
+    first = training_jobs.in_batch_negatives(spark, sf001)
+    counts = {r.label: r["count"] for r in first.groupBy("label").count().collect()}
+    assert counts[0] == counts[1]
+    again = training_jobs.in_batch_negatives(spark, sf001)
+    cols = ["batch_id", "user_id", "product_id", "label"]
+    assert first.select(*cols).exceptAll(again.select(*cols)).count() == 0
