@@ -118,6 +118,13 @@ class FeatureStore:
         }
 
 
+def load_feature_store(spark, path: str) -> FeatureStore:
+    """Read the five feature tables written under ``path`` (one Parquet folder each)."""
+    return FeatureStore(**{name: spark.read.parquet(f"{path}/{name}") for name in
+                           ("pair_stats", "user_stats", "product_reorder_ratio", "department_affinity",
+                            "aisle_affinity")})
+
+
 def build_feature_store(clean: DataFrame) -> FeatureStore:
     pairs = pair_stats(clean)
     return FeatureStore(

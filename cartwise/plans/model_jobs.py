@@ -137,3 +137,40 @@ def train_ranker(spark: SparkSession, data_dir: str, n_trees: int = 250) -> Data
     scored, _ = fit_ranker(spark, data_dir, n_trees)
     return (scored.where(F.pmod(F.col("user_id"), F.lit(5)) == 0)
             .select("user_id", "product_id", "score"))
+
+
+_RANKERS: dict[tuple[str, str, int], str] = {}
+
+
+def trained_ranker(spark: SparkSession, data_dir: str, n_trees: int = 250) -> str:
+    """Folder of the ranker trained on this data (fitted once per session)."""
+    key = (spark.sparkContext.applicationId, data_dir, n_trees)
+    if key not in _RANKERS:
+        _, _RANKERS[key] = fit_ranker(spark, data_dir, n_trees)
+    return _RANKERS[key]
+
+
+def evaluate_ml_rerank_stage(spark: SparkSession, data_dir: str, n_trees: int = 250) -> DataFrame:
+    """Metrics at 10 of the learned ranker reordering each held-out user's 80 history candidates."""
+    from cartwise.operators import evaluation, ltr, ranking
+    from cartwise.plans.common import HISTORY_POOL, TOP_K
+    model_dir = trained_ranker(spark, data_dir, n_trees)
+    t = Inputs(spark, data_dir)
+    feats = ranking.evaluation_candidate_features(t.history_candidates(), t.store, t.products, HISTORY_POOL)
+    ranked = ranking.stage_top_k(ltr.score_candidates(feats, model_dir), "relevance", TOP_K)
+    per_order = evaluation.metrics_per_order(ranked, t.truth_lines, TOP_K)
+    return (evaluation.summarize(per_order, TOP_K)
+            .select(F.lit("retrieval_plus_ml_rerank").alias("stage"), "n_orders", "precision_at_10",
+                    "recall_at_10", "ndcg_at_10"))
+
+
+def recommend_with_ranker(spark: SparkSession, data_dir: str, n_trees: int = 250, k: int = 10) -> DataFrame:
+    """Top-k for all users with a vector: ranker relevance blended with margin and stock under A/B weights."""
+    from cartwise.operators import ltr, ranking, retrieval
+    from cartwise.plans.common import SERVING_POOL
+    model_dir = trained_ranker(spark, data_dir, n_trees)
+    t = Inputs(spark, data_dir)
+    cands = retrieval.knn_cosine(t.table("user_vectors"), t.products, t.table("product_vectors"), SERVING_POOL)
+    scored = ltr.score_candidates(ranking.serving_candidate_features(cands, t.store, t.products), model_dir)
+    return ranking.blend_and_rank(scored.select("user_id", "product_id", "retrieval_rank", "relevance"),
+                                  t.products, F.col("relevance"), k)

@@ -62,3 +62,31 @@ def test_two_tower_loss_falls_on_planted_data(spark):
     df = spark.createDataFrame(data, "batch_id bigint, user_id bigint, product_id bigint, label int")
     _, losses = towers.fit_two_tower(df, epochs=3, lr=0.01, rows_per_group=4096)
     assert losses[-1] < losses[0]
+
+
+def test_saved_ranker_scores_like_training(spark):
+    rng = np.random.default_rng(4)
+    rows = [(u, p, int(s > 0.7), float(rng.random()), float(s)) for u in range(40) for p in range(15)
+            for s in [rng.random()]]
+    df = spark.createDataFrame(rows, "user_id bigint, product_id bigint, target int, retrieval_score double, "
+                                     "signal double")
+    scored, model_dir = ltr.fit_lambdamart(df, ["retrieval_score", "signal"], n_trees=3, max_depth=3,
+                                           learning_rate=0.3)
+    rescored = ltr.score_candidates(df, model_dir)
+    a = {(r.user_id, r.product_id): r.score for r in scored.collect()}
+    b = {(r.user_id, r.product_id): r.relevance for r in rescored.collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_ranker_jobs_run_end_to_end(spark, data_root):
+    import os
+    from cartwise.plans import model_jobs
+    data_dir = os.path.join(data_root, "sf0.001")
+    stage = model_jobs.evaluate_ml_rerank_stage(spark, data_dir, n_trees=2).collect()
+    assert len(stage) == 1 and 0.0 <= stage[0].ndcg_at_10 <= 1.0
+    recs = model_jobs.recommend_with_ranker(spark, data_dir, n_trees=2)
+    rows = recs.collect()
+    assert rows and all(1 <= r["rank"] <= 10 for r in rows)
+    held = model_jobs.train_ranker(spark, data_dir, n_trees=2).collect()
+    assert all(r.user_id % 5 == 0 for r in held)
