@@ -218,13 +218,15 @@ def observed_products(clean: DataFrame) -> DataFrame:
 def product_popularity(lines: DataFrame) -> DataFrame:
     """Products ranked by the number of distinct lines that contain them.
 
-    The aggregate has one row per product (bounded by the catalog); the global
-    rank is computed over that small table.
+    The rank is a global row number over (count desc, product id), computed
+    with range partitioning and per-partition offsets, so no single task
+    sorts the whole product table.
     """
+    from cartwise.operators.sampling import global_row_number
     counts = (distinct_lines(lines).where(F.col("product_id").isNotNull())
               .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_lines")))
-    rank = F.row_number().over(Window.orderBy(F.desc("n_lines"), F.asc("product_id")))
-    return counts.select("product_id", "n_lines", rank.cast("int").alias("popularity_rank"))
+    numbered = global_row_number(counts, [F.desc("n_lines"), F.asc("product_id")], "_idx")
+    return numbered.select("product_id", "n_lines", (F.col("_idx") + 1).cast("int").alias("popularity_rank"))
 
 
 def user_top_items(pairs: DataFrame, k: int = 80) -> DataFrame:
