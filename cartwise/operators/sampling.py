@@ -61,10 +61,11 @@ def encode_tower_pairs(lines: DataFrame, orders: DataFrame, products: DataFrame)
 
     Products absent from the catalog share index 0 with the lowest catalog id.
     """
+    from cartwise.operators.features import interactions
     idx = dense_index(distinct_products(products.select("product_id")), "product_id", "product")
-    pairs = (lines.select("order_id", "product_id", "add_to_cart_order", "reordered").distinct()
-             .where(F.col("product_id").isNotNull())
-             .join(orders.select("order_id", "user_id"), "order_id")
+    # Lines are deduplicated inside the order-id shuffle that the join with
+    # orders reuses; the final distinct is clustered by order id as well.
+    pairs = (interactions(lines.where(F.col("product_id").isNotNull()), orders)
              .select("order_id", "product_id", "user_id").distinct())
     return (pairs.join(idx.select(F.col("id").alias("product_id"), F.col("idx").alias("product_idx")),
                        "product_id", "left")
