@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import contamination, near_duplicates, toxicity, url_rules
+from cartwise.llm import (contamination, language, metric_tree, near_duplicates, pieces, quality, secret_spans, toxicity,
+                          url_rules)
 from cartwise.llm.common import doc_bucket, read
 
 
@@ -43,3 +46,51 @@ URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow",
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page by the URL rules and its aliases."""
     return url_rules.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = doc_bucket("doc_id", 4) == 2
+    profiles = language.fit_profiles(docs.where(~held_out))
+    found = language.identify_languages(docs.select("doc_id", "text"), profiles)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, a digest of the patterns' spans, and all spans."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_spans.secret_spans(docs, secret_spans.fit_field(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "tagged")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def default_piece_model() -> str:
+    """The merge model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document, with a check that they decode to its text."""
+    table = pieces.load_pieces(model_path or default_piece_model())
+    return pieces.encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), table).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding, in steps of 1/256."""
+    stored = read(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double"))
+                              .otherwise(F.floor(x.cast("double") * 256).cast("double"))).alias("vector"))
+    return metric_tree.top_inner_products(stored, stored.where("vec_id % 50 = 0"), k=5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
+    held_out = doc_bucket("doc_id", 5) == 0
+    model = quality.co_train(docs.where(~held_out), read(spark, data_dir, "labels"))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))
