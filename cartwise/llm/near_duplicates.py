@@ -241,9 +241,11 @@ def _sets(docs: DataFrame, wanted: DataFrame, k: int, doc_id: str, text: str) ->
         return [pa.array([set_name(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
 
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(wanted.select("doc_id"), "doc_id", "left_semi")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(
+        wanted.select("doc_id", F.col("node").alias("wanted")), "doc_id")
     found = append_columns(texts, [T.StructField("node", T.LongType()), T.StructField("elements", T.ArrayType(T.LongType()))], compute)
-    return found.join(wanted, ["doc_id", "node"], "left_semi").select("node", "elements").dropDuplicates(["node"])
+    # Another text of the same doc_id is not the wanted set; equal rows lie together, so this needs no shuffle.
+    return found.where("node = wanted").dropDuplicates(["doc_id", "node"]).select("node", "elements")
 
 
 def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarity = Similarity(), doc_id: str = "doc_id",
@@ -266,11 +268,11 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
                                            stars.select("node"), stars.select(F.col("pivot").alias("node"))]).distinct()
     wanted = sized.select("node", "doc_id").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = staged(_sets(docs, wanted, k, doc_id, text), "near-duplicate-sets")
-    links = []
-    while True:
-        links.append(staged(_verified(pairs, sets, similarity), "near-duplicate-links"))
-        if stars.isEmpty():
-            break
+    links = [staged(_verified(pairs, sets, similarity), "near-duplicate-links")]
+    if not stars.isEmpty():  # later rounds only concern sets of large groups
+        grouped = stars.select("node").unionByName(stars.select(F.col("pivot").alias("node"))).distinct()
+        sets = staged(sets.join(grouped, "node", "left_semi"), "near-duplicate-sets")
+    while not stars.isEmpty():
         compared = staged(
             stars.where("node <> pivot").join(sets, "node").withColumnRenamed("elements", "x")
             .join(sets.select(F.col("node").alias("pivot"), F.col("elements").alias("p")), "pivot")
@@ -280,6 +282,7 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
         links.append(compared.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
         limit *= 4
         pairs, stars = meetings(rarest_differences(compared), limit, "near-duplicate-meetings")
+        links.append(staged(_verified(pairs, sets, similarity), "near-duplicate-links"))
     found = connected_components(reduce(DataFrame.unionByName, links))
     grouped = (sized.select("doc_id", "n_shingles", "node").join(found, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
