@@ -165,12 +165,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (Counter(), Counter())
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             counts[toxic].update(_beginnings(set(WORD.findall(text.lower()))))
-        terms = list(counts[1])
-        yield pa.RecordBatch.from_pydict({"term": terms, "toxic_docs": [counts[1][t] for t in terms],
-                                          "clean_docs": [counts[0][t] for t in terms]})
-        rest = [t for t in counts[0] if t not in counts[1]]
-        yield pa.RecordBatch.from_pydict({"term": rest, "toxic_docs": [0] * len(rest),
-                                          "clean_docs": [counts[0][t] for t in rest]})
+        terms = list(counts[0] | counts[1])
+        yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *[pa.array([counts[c][t] for t in terms], pa.int64()) for c in (1, 0)]],
+                                         ["term", "toxic_docs", "clean_docs"])
 
 
 def _contexts(candidates: frozenset[str]):
