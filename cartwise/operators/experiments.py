@@ -21,7 +21,7 @@ VARIANT_LABELS = {"control": "A (Control)", "margin_boost": "B (Margin Boost)"}
 DEFAULT_EXPERIMENT = "rerank_weights_v1"
 ASSIGNMENT_TTL_SECONDS = 7 * 24 * 3600
 
-_ID_TEXT = r"^-?[0-9]+$"
+_ID_TEXT = r"\A-?[0-9]+\z"
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 # Ids and enums are read as JSON text: numbers keep their literal text (so 12.0 or
 # 1e3 fail the digit check) and strings their content. Amounts are read as
@@ -45,6 +45,37 @@ def _amount(v: F.Column) -> tuple[F.Column, F.Column]:
     return value, ok
 
 
+def _is_one_value(payload: F.Column) -> F.Column:
+    """Whether nothing follows the JSON value.
+
+    As an array's only element the value counts 1, with another after it 2. Text
+    that closes the array early would give the same count both times.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+
+
+# Amounts from here on are summed apart from the rest, as doubles.
+LARGE_AMOUNT = 1e15
+
+
+def revenue_sums() -> list[F.Column]:
+    """Exact decimal sum of ordinary amounts, which no order changes, and the sum of very large ones.
+
+    No single amount can overflow the decimal total.
+    """
+    large = F.abs("revenue") >= LARGE_AMOUNT
+    return [F.sum(F.when(~large, F.col("revenue")).cast("decimal(38,10)")).alias("revenue"),
+            F.sum(F.when(large, F.col("revenue"))).alias("large_revenue")]
+
+
+def total_revenue() -> F.Column:
+    """The total over rows made with :func:`revenue_sums`."""
+    return (F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0))
+            + F.coalesce(F.sum("large_revenue"), F.lit(0.0))).alias("revenue")
+
+
 def validate_events(raw: DataFrame) -> DataFrame:
     """Every raw row with parsed columns and a ``reject_reason`` (null when valid).
 
@@ -56,7 +87,7 @@ def validate_events(raw: DataFrame) -> DataFrame:
     payload = F.col("payload")
     staged = raw.select("arrived_at", "file_seq",
                         F.from_json(payload, PAYLOAD_SCHEMA).alias("_j"),
-                        F.json_object_keys(payload).isNotNull().alias("_obj"))
+                        (F.json_object_keys(payload).isNotNull() & _is_one_value(payload)).alias("_obj"))
     revenue, revenue_ok = _amount(F.col("_j.revenue"))
     margin, margin_ok = _amount(F.col("_j.margin"))
     parsed = staged.select(
@@ -96,12 +127,12 @@ def funnel_counts(events: DataFrame, keys: list[str]) -> DataFrame:
     """
     per_user = (events.groupBy(*keys, "user_id")
                 .agg(*[F.count(F.when(F.col("event_type") == t, 1)).alias(t) for t in EVENT_TYPES],
-                     F.sum(F.col("revenue").cast("decimal(38,10)")).alias("revenue")))
+                     *revenue_sums()))
     return (per_user.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("users"),
                  F.sum("view").alias("views"), F.sum("click").alias("clicks"),
                  F.sum("cart_add").alias("cart_adds"), F.sum("purchase").alias("purchases"),
-                 F.sum("revenue").alias("revenue")))
+                 total_revenue()))
 
 
 def funnel_rates(counts: DataFrame) -> DataFrame:
@@ -183,8 +214,7 @@ def assignment_balance(resolved: DataFrame) -> DataFrame:
 def attribute_events(events: DataFrame, products: DataFrame, assignments: DataFrame,
                      experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Valid events with catalog-priced revenue, catalog margin and the stored group."""
-    catalog = (products.select("product_id", "price", "margin").dropDuplicates(["product_id"])
-               .withColumn("_known", F.lit(True)))
+    catalog = products.select("product_id", "price", "margin").dropDuplicates(["product_id"])
     stored = (assignments.where(F.col("experiment_id") == experiment_id)
               .select("user_id", F.col("group_name").alias("_stored_group"))
               .dropDuplicates(["user_id"]))
@@ -198,7 +228,7 @@ def attribute_events(events: DataFrame, products: DataFrame, assignments: DataFr
         F.col("experiment_group").alias("reported_group"),
         (group != F.col("experiment_group")).alias("group_mismatch"),
         F.when(F.col("event_type") == "purchase", F.col("price"))
-         .otherwise(F.when(F.col("_known"), F.lit(0.0)))
+         .otherwise(F.when(F.col("price").isNotNull(), F.lit(0.0)))
          .alias("revenue"),
         F.col("_cat_margin").alias("margin"))
 

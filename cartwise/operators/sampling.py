@@ -56,6 +56,12 @@ def user_and_product_index(orders: DataFrame, products: DataFrame) -> DataFrame:
     return dense_index(orders, "user_id", "user").unionByName(dense_index(products, "product_id", "product"))
 
 
+def decode_ids(encoded: DataFrame, index: DataFrame, idx_col: str, id_col: str) -> DataFrame:
+    """Replace dense indexes by the raw ids they stand for; an unknown index gives a null id."""
+    ids = index.select(F.col("idx").alias(idx_col), F.col("id").alias(id_col))
+    return encoded.join(ids, idx_col, "left").drop(idx_col)
+
+
 def encode_tower_pairs(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct prior line's raw user id with the product's dense catalog index.
 

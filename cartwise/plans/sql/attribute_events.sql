@@ -48,7 +48,7 @@ attributed AS (
     coalesce(s.group_name, CASE WHEN v.user_id % 2 = 0 THEN 'control' ELSE 'margin_boost' END) AS group_name,
     v.experiment_group AS reported_group,
     coalesce(s.group_name, CASE WHEN v.user_id % 2 = 0 THEN 'control' ELSE 'margin_boost' END) <> v.experiment_group AS group_mismatch,
-    CASE WHEN v.event_type = 'purchase' THEN c.price WHEN c.product_id IS NOT NULL THEN 0.0 END AS revenue,
+    CASE WHEN v.event_type = 'purchase' THEN c.price WHEN c.price IS NOT NULL THEN 0.0 END AS revenue,
     c.margin AS margin
   FROM valid v LEFT JOIN cat c ON v.product_id = c.product_id LEFT JOIN stored s ON v.user_id = s.user_id)
 SELECT * FROM attributed

@@ -7,6 +7,7 @@ columns a job does not use and pushes its filters into the file reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise import schemas
@@ -27,28 +28,14 @@ def read_basket_csv(spark: SparkSession, path: str, schema: T.StructType,
                     columns: list[str] | None = None) -> DataFrame:
     """Read a headered CSV export with quoted fields.
 
-    Fields are matched to the schema by header name, so exports with extra or
-    reordered columns still load; ``escape='"'`` keeps names that contain a
-    doubled quote and a comma in one field.
+    Fields are matched to the schema by header name, whatever their order, case
+    or padding; other columns are ignored. ``escape='"'`` keeps names that hold
+    a doubled quote and a comma in one field. A value that does not fit its type
+    is null, as is a column that the file lacks.
     """
-    df = (spark.read
-          .option("header", True)
-          .option("escape", '"')
-          .option("enforceSchema", False)
-          .option("mode", "PERMISSIVE")
-          .schema(schema)
-          .csv(path))
-    return df.select(*(columns or schema.fieldNames()))
-
-
-class Tables:
-    """Lazy access to the tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.TABLES:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    found = {c.strip().lower(): c for c in reversed(raw.columns)}
+    wanted = [schema[c] for c in columns or schema.fieldNames()]
+    return raw.select(*[
+        (F.col(f"`{found[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in found
+         else F.lit(None).cast(f.dataType)).alias(f.name) for f in wanted])
