@@ -266,7 +266,8 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
     pairs, stars = meetings(keyed, limit, "near-duplicate-meetings")
     nodes = reduce(DataFrame.unionByName, [pairs.select(F.col("a").alias("node")), pairs.select(F.col("b").alias("node")),
                                            stars.select("node"), stars.select(F.col("pivot").alias("node"))]).distinct()
-    wanted = sized.select("node", "doc_id").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    # Aggregated before the join, so that many copies of one text shrink before they are shuffled.
+    wanted = sized.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node")
     sets = staged(_sets(docs, wanted, k, doc_id, text), "near-duplicate-sets")
     links = [staged(_verified(pairs, sets, similarity), "near-duplicate-links")]
     if not stars.isEmpty():  # later rounds only concern sets of large groups
