@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.functions.expressions import is_usable_vector
-from cartwise.operators import catalog, sampling, towers
-from cartwise.plans.common import DEFAULT_AS_OF, Inputs
+from cartwise.operators import catalog, evaluation, ltr, ranking, retrieval, sampling, towers
+from cartwise.plans import retrieval_jobs
+from cartwise.plans.common import DEFAULT_AS_OF, HISTORY_POOL, SERVING_POOL, TOP_K, Inputs
 from cartwise.session import new_work_dir
 from cartwise.sources import sinks
 
-_TRAINED: dict[tuple[str, str, int], tuple[towers.TowerModel, list[dict]]] = {}
+_TRAINED: dict[tuple[str, str, int, int], tuple[towers.TowerModel, list[dict]]] = {}
 
 
 def _product_index(t: Inputs) -> DataFrame:
@@ -25,7 +26,7 @@ def fit(spark: SparkSession, data_dir: str, epochs: int = 3, seed: int = 42,
 
     The fitted model is kept for the session so the embedding jobs reuse it.
     """
-    key = (spark.sparkContext.applicationId, data_dir, epochs)
+    key = (spark.sparkContext.applicationId, data_dir, epochs, seed)
     if key in _TRAINED:
         return _TRAINED[key]
     out_dir = out_dir or new_work_dir(spark, "two-tower-model")
@@ -112,65 +113,46 @@ def refresh_user_vectors(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 
 # ---- learned ranker ----------------------------------------------------------------------------
+# Every ranker is trained on the features of the candidates it is going to order.
 
-def _training_rows(t: Inputs) -> DataFrame:
-    from cartwise.operators import ranking, retrieval
-    labels = t.truth_lines.select("user_id", "product_id").distinct()
-    users = (retrieval.usable_vectors(t.table("user_vectors"), "user_id")
-             .join(labels.select("user_id").distinct(), "user_id", "left_semi"))
-    items = retrieval.catalog_product_vectors(t.products, t.table("product_vectors"))
-    cands = retrieval.exact_top_k(users, items, 200, "dot")
-    return ranking.training_candidate_features(cands, t.store, t.products, labels)
-
-
-def fit_ranker(spark: SparkSession, data_dir: str, n_trees: int = 250, holdout_modulo: int = 5) -> tuple[DataFrame, str]:
-    """Fit LambdaMART on users whose id is not divisible by ``holdout_modulo``; score every candidate."""
-    from cartwise.operators import ltr
-    from cartwise.operators.ranking import FEATURE_ORDER
-    rows = _training_rows(Inputs(spark, data_dir))
-    train_flag = F.pmod(F.col("user_id"), F.lit(holdout_modulo)) != 0
-    return ltr.fit_lambdamart(rows, FEATURE_ORDER, train_flag=train_flag, n_trees=n_trees)
+def _with_target(features: DataFrame, t: Inputs) -> DataFrame:
+    """Candidates of users with a held-out basket, marked by whether it holds the product."""
+    bought = t.truth_lines.select("user_id", "product_id").distinct()
+    return (features.join(bought.select("user_id").distinct(), "user_id", "left_semi")
+            .join(bought.withColumn("target", F.lit(1)), ["user_id", "product_id"], "left")
+            .withColumn("target", F.coalesce("target", F.lit(0))))
 
 
 def train_ranker(spark: SparkSession, data_dir: str, n_trees: int = 250) -> DataFrame:
-    """Model scores of the held-out users' candidates (users whose id is divisible by 5)."""
-    scored, _ = fit_ranker(spark, data_dir, n_trees)
-    return (scored.where(F.pmod(F.col("user_id"), F.lit(5)) == 0)
-            .select("user_id", "product_id", "score"))
-
-
-_RANKERS: dict[tuple[str, str, int], str] = {}
-
-
-def trained_ranker(spark: SparkSession, data_dir: str, n_trees: int = 250) -> str:
-    """Folder of the ranker trained on this data (fitted once per session)."""
-    key = (spark.sparkContext.applicationId, data_dir, n_trees)
-    if key not in _RANKERS:
-        _, _RANKERS[key] = fit_ranker(spark, data_dir, n_trees)
-    return _RANKERS[key]
+    """Ranker scores of the training candidates of every fifth user, whose baskets it did not see."""
+    rows = retrieval_jobs.ranking_training_set(spark, data_dir)
+    held_out = F.pmod("user_id", F.lit(5)) == 0
+    model_dir = ltr.fit_lambdamart(rows.where(~held_out), ranking.FEATURE_ORDER, n_trees=n_trees)
+    return ltr.score_candidates(rows.where(held_out), model_dir).select("user_id", "product_id", F.col("relevance").alias("score"))
 
 
 def evaluate_ml_rerank_stage(spark: SparkSession, data_dir: str, n_trees: int = 250) -> DataFrame:
-    """Metrics at 10 of the learned ranker reordering each held-out user's 80 history candidates."""
-    from cartwise.operators import evaluation, ltr, ranking
-    from cartwise.plans.common import HISTORY_POOL, TOP_K
-    model_dir = trained_ranker(spark, data_dir, n_trees)
+    """Metrics at 10 of the learned ranker reordering each held-out order's 80 history candidates.
+
+    Two rankers are fitted, each on half of the users, and each orders the
+    candidates of the other half, so that no basket judges a ranker that saw it.
+    """
     t = Inputs(spark, data_dir)
-    feats = ranking.evaluation_candidate_features(t.history_candidates(), t.store, t.products, HISTORY_POOL)
-    ranked = ranking.stage_top_k(ltr.score_candidates(feats, model_dir), "relevance", TOP_K)
-    per_order = evaluation.metrics_per_order(ranked, t.truth_lines, TOP_K)
-    return (evaluation.summarize(per_order, TOP_K)
+    features = ranking.evaluation_candidate_features(t.history_candidates(), t.store, t.products, HISTORY_POOL)
+    rows = sinks.stage(_with_target(features, t).withColumn("half", F.pmod(F.xxhash64("user_id"), F.lit(2))), "rerank-rows")
+    scored = [ltr.score_candidates(rows.where(F.col("half") == half), ltr.fit_lambdamart(
+        rows.where(F.col("half") != half), ranking.FEATURE_ORDER, n_trees=n_trees)) for half in (0, 1)]
+    ranked = ranking.stage_top_k(scored[0].unionByName(scored[1]), "relevance", TOP_K)
+    return (evaluation.summarize(evaluation.metrics_per_order(ranked, t.truth_lines, TOP_K), TOP_K)
             .select(F.lit("retrieval_plus_ml_rerank").alias("stage"), "n_orders", "precision_at_10",
                     "recall_at_10", "ndcg_at_10"))
 
 
-def recommend_with_ranker(spark: SparkSession, data_dir: str, n_trees: int = 250, k: int = 10) -> DataFrame:
+def recommend_with_ranker(spark: SparkSession, data_dir: str, n_trees: int = 250, k: int = TOP_K) -> DataFrame:
     """Top-k for all users with a vector: ranker relevance blended with margin and stock under A/B weights."""
-    from cartwise.operators import ltr, ranking, retrieval
-    from cartwise.plans.common import SERVING_POOL
-    model_dir = trained_ranker(spark, data_dir, n_trees)
     t = Inputs(spark, data_dir)
-    cands = retrieval.knn_cosine(t.table("user_vectors"), t.products, t.table("product_vectors"), SERVING_POOL)
-    scored = ltr.score_candidates(ranking.serving_candidate_features(cands, t.store, t.products), model_dir)
-    return ranking.blend_and_rank(scored.select("user_id", "product_id", "retrieval_rank", "relevance"),
-                                  t.products, F.col("relevance"), k)
+    served = retrieval.knn_cosine(t.table("user_vectors"), t.products, t.table("product_vectors"), SERVING_POOL)
+    features = sinks.stage(ranking.serving_candidate_features(served, t.store, t.products), "ranker-candidates")
+    model_dir = ltr.fit_lambdamart(_with_target(features, t), ranking.FEATURE_ORDER, n_trees=n_trees)
+    scored = ltr.score_candidates(features, model_dir).select("user_id", "product_id", "retrieval_rank", "relevance")
+    return ranking.blend_and_rank(scored, t.products, F.col("relevance"), k)

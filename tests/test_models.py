@@ -37,9 +37,9 @@ def test_lambdamart_beats_single_feature_on_planted_data(spark):
             rows.append((u, p, target, float(noise + 0.1 * signal), float(signal + 0.3 * rng.normal())))
     df = spark.createDataFrame(rows, "user_id bigint, product_id bigint, target int, retrieval_score double, "
                                      "signal double")
-    scored, _ = ltr.fit_lambdamart(df, ["retrieval_score", "signal"], train_flag=F.col("user_id") % 5 != 0,
-                                   n_trees=4, max_depth=3, learning_rate=0.3)
-    held = scored.where(F.col("user_id") % 5 == 0)
+    model_dir = ltr.fit_lambdamart(df.where("user_id % 5 <> 0"), ["retrieval_score", "signal"], n_trees=4, max_depth=3,
+                                   learning_rate=0.3, users_per_member=40)
+    held = ltr.score_candidates(df.where("user_id % 5 = 0"), model_dir).withColumnRenamed("relevance", "score")
     assert ltr.ndcg_at_k(held, "score") > ltr.ndcg_at_k(held, "retrieval_score")
 
 
@@ -61,22 +61,35 @@ def test_two_tower_loss_falls_on_planted_data(spark):
         data += [(b, pairs[k][0], pairs[perm[k]][1], 0) for k in range(len(pairs))]
     df = spark.createDataFrame(data, "batch_id bigint, user_id bigint, product_id bigint, label int")
     _, losses = towers.fit_two_tower(df, epochs=3, lr=0.01, rows_per_group=4096)
-    assert losses[-1] < losses[0]
+    assert losses[-1] < losses[0] and losses[-1] < 0.69  # chance is 0.693
 
 
-def test_saved_ranker_scores_like_training(spark):
+def test_tree_finds_the_best_split_of_each_node():
     rng = np.random.default_rng(4)
-    rows = [(u, p, int(s > 0.7), float(rng.random()), float(s)) for u in range(40) for p in range(15)
-            for s in [rng.random()]]
-    df = spark.createDataFrame(rows, "user_id bigint, product_id bigint, target int, retrieval_score double, "
-                                     "signal double")
-    scored, model_dir = ltr.fit_lambdamart(df, ["retrieval_score", "signal"], n_trees=3, max_depth=3,
-                                           learning_rate=0.3)
-    rescored = ltr.score_candidates(df, model_dir)
-    a = {(r.user_id, r.product_id): r.score for r in scored.collect()}
-    b = {(r.user_id, r.product_id): r.relevance for r in rescored.collect()}
-    assert a.keys() == b.keys()
-    assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
+    bins, g = rng.integers(0, 6, (300, 2)), rng.normal(size=300)
+    h = np.ones(300)
+    feature, last_left, leaves, leaf = ltr.grow_tree(bins, g, h, np.array([0, 1]), 2, 1.0)
+
+    def gain(rows, f, b):
+        score = lambda x: g[x].sum() ** 2 / (h[x].sum() + 1.0)
+        return score(rows & (bins[:, f] <= b)) + score(rows & (bins[:, f] > b)) - score(rows)
+
+    everything = np.ones(300, bool)
+    right = bins[:, feature[0]] > last_left[0]
+    for node, rows in ((0, everything), (1, ~right), (2, right)):
+        best = max(gain(rows, f, b) for f in (0, 1) for b in range(6))
+        assert np.isclose(gain(rows, feature[node], last_left[node]), best)
+    assert np.array_equal(leaf, ltr.descend(bins, feature, last_left))
+    assert np.allclose(leaves, [-g[leaf == k].sum() / ((leaf == k).sum() + 1.0) for k in range(4)])
+
+
+def test_ranker_accepts_missing_features_and_no_relevant_rows(spark):
+    schema = "user_id bigint, product_id bigint, target int, signal double"
+    df = spark.createDataFrame([(u, p, int(p == 3), None if p == 0 else float(p)) for u in range(9) for p in range(4)], schema)
+    scored = ltr.score_candidates(df, ltr.fit_lambdamart(df, ["signal"], n_trees=3, max_depth=2))
+    assert all(r.product_id == 3 for r in scored.orderBy(F.desc("relevance")).limit(9).collect())
+    nothing = df.where("target = 0")
+    assert {r.relevance for r in ltr.score_candidates(nothing, ltr.fit_lambdamart(nothing, ["signal"], n_trees=3)).collect()} == {0.0}
 
 
 def test_ranker_jobs_run_end_to_end(spark, data_root):
