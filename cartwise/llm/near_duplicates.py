@@ -13,6 +13,10 @@ pairs. Each such group is compared with one member, the pivot, and described by
 its differences from it. If ``y`` does not link with the pivot, any ``x`` that
 links with ``y`` shares differences with it, and few sets share the same rare
 difference. So the differences are the keys of the next round.
+
+Only connections count, so after each round the sets that links already join,
+directly or through others, are told apart no more: their pairs are skipped, and
+a group that holds nothing else is done.
 """
 
 from __future__ import annotations
@@ -112,7 +116,7 @@ def _meet(limit: int):
     groups count as large. Memory stays within one batch and ``limit`` rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((0, 4), np.int64)  # key, node, open, lead: the group that may go on
+        held = np.zeros((0, 5), np.int64)  # key, node, open, lead, part: the group that may go on
         large: int | None = None  # its key, once it is known to be large
         start = True
 
@@ -120,6 +124,7 @@ def _meet(limit: int):
             nonlocal held, large, start
             if not len(rows):
                 return
+            rows = rows[np.append(True, (np.diff(rows[:, :2], axis=0) != 0).any(axis=1))]  # copies of one text
             first = np.flatnonzero(np.diff(rows[:, 0], prepend=~rows[0, 0]))
             size = np.diff(first, append=len(rows))
             group = np.repeat(np.arange(len(first)), size)
@@ -133,44 +138,50 @@ def _meet(limit: int):
                 large, held, whole[-1] = None, rows[first[-1]:], False
             start = start and len(first) == 1
             out = rows[(big & whole)[group]]
-            yield _record(out[:, 0], out[:, 1], out[:, 1], out[:, 2], out[:, 3])
+            yield _record(out[:, 0], out[:, 1], out[:, 1], out[:, 2], out[:, 3], out[:, 4])
             few = rows[(~big & whole & (size > 1))[group]]
             for shift in range(1, min(limit, len(few))):
                 a, b = few[:-shift], few[shift:]
-                met = (a[:, 0] == b[:, 0]) & (a[:, 1] != b[:, 1]) & ((a[:, 2] | b[:, 2]) > 0) & ((a[:, 3] | b[:, 3]) > 0)
+                met = (a[:, 0] == b[:, 0]) & (a[:, 4] != b[:, 4]) & ((a[:, 2] | b[:, 2]) > 0) & ((a[:, 3] | b[:, 3]) > 0)
                 if not (a[:, 0] == b[:, 0]).any():
                     break
                 a, b = a[met, 1], b[met, 1]
-                yield _record(None, np.minimum(a, b), np.maximum(a, b), np.zeros(len(a)), np.zeros(len(a)))
+                yield _record(None, np.minimum(a, b), np.maximum(a, b), *[np.zeros(len(a), np.int64)] * 3)
 
         for batch in batches:
-            rows = np.column_stack([batch.column(k).to_numpy().astype(np.int64) for k in range(4)])
+            rows = np.column_stack([batch.column(k).to_numpy().astype(np.int64) for k in range(5)])
             yield from groups(np.concatenate([held, rows]), False)
         yield from groups(held, True)
     return run
 
 
-def _record(key: np.ndarray | None, a: np.ndarray, b: np.ndarray, opened: np.ndarray, lead: np.ndarray) -> pa.RecordBatch:
+def _record(key: np.ndarray | None, a: np.ndarray, b: np.ndarray, opened: np.ndarray, lead: np.ndarray,
+            part: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.nulls(len(a), pa.int64()) if key is None else pa.array(key), pa.array(a), pa.array(b),
-         pa.array(opened.astype(np.int32)), pa.array(lead.astype(np.int32))], ["key", "a", "b", "open", "lead"])
+         pa.array(opened.astype(np.int32)), pa.array(lead.astype(np.int32)), pa.array(part)],
+        ["key", "a", "b", "open", "lead", "part"])
 
 
 def meetings(keyed: DataFrame, limit: int, name: str) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs (a < b) of small key groups, and the rows of large ones."""
+    """Candidate pairs (a < b) of small key groups, and (node, pivot) rows of large ones.
+
+    ``part`` names the component that a set is known to belong to; sets of one
+    part need not meet.
+    """
     parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = staged(keyed.select("key", "node", "open", "lead")
+    met = staged(keyed.select("key", "node", "open", "lead", "part")
                  .repartitionByRange(parts, "key", "node").sortWithinPartitions("key", "node")
-                 .mapInArrow(_meet(limit), "key long, a long, b long, open int, lead int"), name)
-    large = met.where("key is not null").select("key", F.col("a").alias("node"), "open", "lead")
-    useful = (large.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("other"),
+                 .mapInArrow(_meet(limit), "key long, a long, b long, open int, lead int, part long"), name)
+    large = met.where("key is not null").select("key", F.col("a").alias("node"), "open", "lead", "part")
+    useful = (large.groupBy("key").agg(F.min("node").alias("pivot"), F.min("part").alias("part"), F.max("part").alias("other"),
                                        F.max("open").alias("o"), F.max("lead").alias("l"), F.count("*").alias("n"))
-              .where("pivot < other and o = 1 and l = 1").select("key", "pivot", "n"))
+              .where("part < other and o = 1 and l = 1").select("key", "pivot", "n"))
     members = staged(large.join(useful, "key"), name)
     cut = members.where(F.col("n") <= limit)  # small groups at the edge of a partition
-    a, b = (cut.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "open", "lead")]) for side in "ab")
+    a, b = (cut.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "open", "lead", "part")]) for side in "ab")
     pairs = (met.where("key is null").select("a", "b")
-             .unionByName(a.join(b, "key").where("node_a < node_b and open_a + open_b > 0 and lead_a + lead_b > 0")
+             .unionByName(a.join(b, "key").where("node_a < node_b and part_a <> part_b and open_a + open_b > 0 and lead_a + lead_b > 0")
                           .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))).distinct())
     members = members.where(F.col("n") > limit)
     # Groups of one family overlap; taking the smallest pivot around gives most of them the same one.
@@ -261,7 +272,7 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
     ship_package(spark)
     sized = staged(shingle_keys(docs, k, similarity, doc_id, text), "near-duplicate-keys")
     keyed = (sized.where("node is not null").select("node", F.explode("keys").alias("key"))
-             .select("key", "node", F.lit(1).alias("open"), F.lit(1).alias("lead")))
+             .select("key", "node", F.lit(1).alias("open"), F.lit(1).alias("lead"), F.col("node").alias("part")))
     limit = SMALL_GROUP
     pairs, stars = meetings(keyed, limit, "near-duplicate-meetings")
     nodes = reduce(DataFrame.unionByName, [pairs.select(F.col("a").alias("node")), pairs.select(F.col("b").alias("node")),
@@ -269,7 +280,7 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
     # Aggregated before the join, so that many copies of one text shrink before they are shuffled.
     wanted = sized.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node")
     sets = staged(_sets(docs, wanted, k, doc_id, text), "near-duplicate-sets")
-    links = [staged(_verified(pairs, sets, similarity), "near-duplicate-links")]
+    links = staged(_verified(pairs, sets, similarity), "near-duplicate-links")
     if not stars.isEmpty():  # later rounds only concern sets of large groups
         grouped = stars.select("node").unionByName(stars.select(F.col("pivot").alias("node"))).distinct()
         sets = staged(sets.join(grouped, "node", "left_semi"), "near-duplicate-sets")
@@ -280,11 +291,15 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
             .select("node", "pivot", "x", "p")
             .mapInArrow(_compare(similarity), "node long, pivot long, linked boolean, keys array<long>, n_keep int, n_lead int"),
             "near-duplicate-stars")
-        links.append(compared.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+        found = connected_components(links.unionByName(
+            compared.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))))
         limit *= 4
-        pairs, stars = meetings(rarest_differences(compared), limit, "near-duplicate-meetings")
-        links.append(staged(_verified(pairs, sets, similarity), "near-duplicate-links"))
-    found = connected_components(reduce(DataFrame.unionByName, links))
+        keyed = (rarest_differences(compared).join(found, "node", "left")
+                 .withColumn("part", F.coalesce("component", "node")))
+        pairs, stars = meetings(keyed, limit, "near-duplicate-meetings")
+        links = staged(found.select(F.col("component").alias("a"), F.col("node").alias("b"))
+                       .unionByName(_verified(pairs, sets, similarity)), "near-duplicate-links")
+    found = connected_components(links)
     grouped = (sized.select("doc_id", "n_shingles", "node").join(found, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     first = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
