@@ -12,6 +12,7 @@ occur, in many different contexts, in toxic documents and hardly elsewhere.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -160,27 +161,48 @@ def _beginnings(words: set[str]) -> set[str]:
     return {w[:n] for w in words for n in range(4, min(len(w), 8) + 1)}
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = (Counter(), Counter())
-        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            counts[toxic].update(_beginnings(set(WORD.findall(text.lower()))))
-        terms = list(counts[0] | counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *[pa.array([counts[c][t] for t in terms], pa.int64()) for c in (1, 0)]],
-                                         ["term", "toxic_docs", "clean_docs"])
+def _first_contexts(text: str, candidates: frozenset[str] | None = None) -> dict[str, str]:
+    """Each word beginning (of ``candidates``, if given) with its first occurrence: the word and its neighbours."""
+    words, found = WORD.findall(text.lower()), {}
+    for k, word in enumerate(words):
+        terms = _beginnings({word})
+        for term in terms if candidates is None else terms & candidates:
+            if term not in found:
+                found[term] = f"{words[k - 1] if k else ''} {word} {words[k + 1] if k + 1 < len(words) else ''}"
+    return found
+
+
+def _count_terms(least: int):
+    """For each word beginning of a batch: its toxic and clean texts, and up to ``least`` different toxic contexts.
+
+    Each context has its own row; the first row of a term holds its counts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, contexts = (Counter(), Counter()), defaultdict(set)
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if not toxic:
+                    counts[0].update(_beginnings(set(WORD.findall(text.lower()))))
+                    continue
+                found = _first_contexts(text)
+                counts[1].update(found.keys())
+                for term, context in found.items():
+                    if len(contexts[term]) < least:
+                        contexts[term].add(context)
+            rows = [(term, context, *((0, 0) if k else (counts[1][term], counts[0][term])))
+                    for term in counts[0] | counts[1] for k, context in enumerate(contexts.get(term, (None,)))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64(), pa.int64()))],
+                ["term", "context", "toxic_docs", "clean_docs"])
+    return run
 
 
 def _contexts(candidates: frozenset[str]):
-    """For each toxic document, the candidate terms with a hash of the word before each."""
+    """For each toxic document, the candidate terms with the context of each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                words, found = WORD.findall(text.lower()), {}
-                for k, word in enumerate(words):
-                    for term in _beginnings({word}) & candidates:
-                        found.setdefault(term, f"{words[k - 1] if k else ''} {word} {words[k + 1] if k + 1 < len(words) else ''}")
-                rows.append([{"term": t, "context": c} for t, c in found.items()])
+            rows = [[{"term": t, "context": c} for t, c in _first_contexts(text, candidates).items()]
+                    for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.list_(pa.struct([("term", pa.string()), ("context", pa.string())])))], ["terms"])
     return run
@@ -196,33 +218,37 @@ def _cover(documents: list[list[tuple[str, str]]], clean: dict[str, int], times:
     for k, terms in enumerate(documents):
         for term, context in terms:
             where[term].append((k, context))
-    covered, chosen = [0] * len(documents), []
+    covered, chosen, parts = [0] * len(documents), set(), set()
     gains = {t: len({c for _, c in at}) for t, at in where.items()}
-    while gains:
-        best = max(gains, key=lambda t: (gains[t] - 5 * clean.get(t, 0), len(t), t))
+    # Of equal terms the longest, then the last by name, comes first.
+    heap = [(5 * clean.get(t, 0) - gains[t], -k, t) for k, t in enumerate(sorted(gains, key=lambda t: (len(t), t)))]
+    heapq.heapify(heap)
+    while heap:
+        _, place, best = heapq.heappop(heap)
+        if best in parts or _beginnings({best}) & chosen:  # a chosen term begins with it, or it with a chosen term
+            continue
         gain = len({c for k, c in where[best] if covered[k] < times})
+        if gain < least:
+            continue
         if gain < gains[best]:  # counted before other terms were chosen
             gains[best] = gain
-            if gain < least:
-                del gains[best]
+            heapq.heappush(heap, (5 * clean.get(best, 0) - gain, place, best))
             continue
-        if gain < least:
-            break
-        del gains[best]
-        chosen.append(best)
+        chosen.add(best)
+        parts |= _beginnings({best})
         for k, _ in where[best]:
             covered[k] += 1
-        for term in [t for t in gains if t.startswith(best) or best.startswith(t)]:
-            del gains[term]
-    return chosen
+    return sorted(chosen)
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", max_rows: int = 20_000,
-                 max_candidates: int = 5_000, least_contexts: int = 3) -> ToxicityModel:
+                 least_contexts: int = 3) -> ToxicityModel:
     """Induce the lexicon and calibrate the grammar's matches.
 
     Fits on a hash sample of about ``max_rows`` labelled rows; rows without a
-    text or label are left out. Without both toxic and clean rows the lexicon
+    text or label are left out. Copies of one text count once, as toxic if any
+    of them is, and every term with ``least_contexts`` different toxic contexts
+    is considered, so a text that is often repeated hides no other. Without both toxic and clean rows the lexicon
     is empty and every document scores near 0.
     """
     spark = labelled.sparkSession
@@ -230,15 +256,17 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")) \
         .where("text is not null and toxic in (0, 1)")
     share = min(1.0, max_rows / max(1, labelled.where(F.col(toxic).isNotNull()).count()))
-    sample = staged(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)), "toxicity-sample")
+    sample = staged(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+                    .groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity-sample")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({})
-    terms = (sample.mapInArrow(_count_terms, "term string, toxic_docs long, clean_docs long")
-             .groupBy("term").agg(F.sum("toxic_docs").alias("toxic_docs"), F.sum("clean_docs").alias("clean_docs"))
-             .where((F.col("toxic_docs") >= least_contexts)
+    terms = (sample.mapInArrow(_count_terms(least_contexts), "term string, context string, toxic_docs long, clean_docs long")
+             .groupBy("term").agg(F.sum("toxic_docs").alias("toxic_docs"), F.sum("clean_docs").alias("clean_docs"),
+                                  F.count_distinct("context").alias("n_contexts"))
+             .where((F.col("n_contexts") >= least_contexts)
                     & (F.col("clean_docs") * 50 * sizes[1] <= F.col("toxic_docs") * sizes[0]))
-             .orderBy(F.desc("toxic_docs"), "term").limit(max_candidates).collect())
+             .select("term", "toxic_docs", "clean_docs").collect())
     stats = {r["term"]: r for r in terms}
     contexts = sample.where("toxic = 1").select("text").mapInArrow(
         _contexts(frozenset(stats)), "terms array<struct<term: string, context: string>>").collect()
