@@ -169,19 +169,32 @@ def fit_field(docs: DataFrame, text: str = "text", max_rows: int = 5_000) -> Tag
     return field
 
 
+def _uncovered(text: str, start: int, end: int, spans: list[Span]) -> list[tuple[int, int]]:
+    """What the spans leave of a token: all of it, or the parts that could be credentials by themselves."""
+    parts, at = [], start
+    for first, last, _ in spans:
+        if first < end and at < last:
+            parts.append((at, first))
+            at = last
+    return [(a, b) for a, b in [*parts, (at, end)] if a < b and ((a, b) == (start, end) or TOKEN.fullmatch(text[a:b]))]
+
+
 def find_spans(text: str | None, field: TaggingField) -> list[Span]:
     """All secret spans of a text: the patterns' and the field's further ones."""
     if not text:
         return []
     found = pattern_spans(text)
     added: list[Span] = []
-    for chain in chains(text):
-        for (start, end, _), tag in zip(chain, field.tag(chain) if field.weights else [OUTSIDE] * len(chain)):
-            if tag == INSIDE and added and added[-1][1] <= start:
-                added[-1] = (added[-1][0], end, "tagged")
-            elif tag != OUTSIDE:
-                added.append((start, end, "tagged"))
-    return sorted(found + [a for a in added if not any(s < a[1] and a[0] < e for s, e, _ in found)], key=_order)
+    for chain in chains(text) if field.weights else []:
+        joined = False  # whether the token before was added up to its end
+        for (start, end, _), tag in zip(chain, field.tag(chain)):
+            for first, last in _uncovered(text, start, end, found) if tag != OUTSIDE else []:
+                if tag == INSIDE and first == start and joined:
+                    added[-1] = (added[-1][0], last, "tagged")
+                else:
+                    added.append((first, last, "tagged"))
+            joined = bool(added) and added[-1][1] == end
+    return sorted(found + added, key=_order)
 
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
