@@ -1,9 +1,9 @@
 """Credentials in texts: fixed patterns, extended by a linear-chain random field.
 
 The patterns find assignments, access keys and long hex strings. The field tags
-the tokens that could be credentials (eight or more characters, one of them a
-digit; every other token is outside) as begin, inside or outside of a secret,
-from their shape, the words and signs around them and the kind of file. It
+the tokens that could be credentials (eight or more characters that hold a
+digit, mix upper and lower case or follow a word such as "auth"; every other
+token is outside) as begin, inside or outside of a secret, from their shape, the words and signs around them and the kind of file. It
 learns from texts that the patterns have marked and adds spans they miss, such
 as a key that no known word introduces.
 """
@@ -27,7 +27,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 SIGNS = "A-Za-z0-9+/_.=-"
-TOKEN = re.compile(rf"(?<![{SIGNS}])(?=[^\W\d]*[+/_.=-]*[A-Za-z+/_.=-]*\d)[{SIGNS}]{{8,}}")
+#: A digit, a capital after a small letter, or two capitals before one.
+MIXED = r"[^\W\d]*[+/_.=-]*[A-Za-z+/_.=-]*\d|[A-Z+/_.=-]*[a-z][a-z+/_.=-]*[A-Z]|[+/_.=-]*[A-Z][+/_.=-]*[A-Z][A-Z+/_.=-]*[a-z]"
+TOKEN = re.compile(rf"(?<![{SIGNS}])(?={MIXED})[{SIGNS}]{{8,}}")
+CUE = "pass|secret|token|key|auth|bearer|cred"
+CUED = re.compile(rf"""(?:{CUE})\w{{0,16}}+["'\s]{{0,4}}+[:=]?+["'\s]{{0,4}}+(?<=["'\s:=])(?=([{SIGNS}]{{8,}}))""", re.I)
 BEFORE = re.compile(r"""(\w*)["'\s]*([:=]?)[\s"']*$""")
 OUTSIDE, BEGIN, INSIDE = range(3)
 
@@ -46,9 +50,21 @@ def _order(span: Span) -> tuple[int, int, int]:
     return span[0], KINDS.index(span[2]), span[1]
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """The tokens that could be credentials, by their shape or the word before them."""
+    found = {m.start(): m.end() for m in TOKEN.finditer(text)}
+    for m in CUED.finditer(text):
+        found.setdefault(m.start(1), m.end(1))
+    tokens: list[tuple[int, int]] = []
+    for start, end in sorted(found.items()):
+        if not tokens or start >= tokens[-1][1]:
+            tokens.append((start, end))
+    return tokens
+
+
 def chains(text: str) -> list[list[tuple[int, int, list[str]]]]:
     """Runs of neighbouring candidate tokens as (start, end, features)."""
-    tokens = [(m.start(), m.end()) for m in TOKEN.finditer(text)]
+    tokens = candidates(text)
     if not tokens:
         return []
     many = f"file:{min(3, int(math.log10(len(tokens)) + 1))}:{'=' in text}"
@@ -75,7 +91,7 @@ def _shape(token: str) -> list[str]:
 
 def _surroundings(text: str, start: int, end: int) -> list[str]:
     word, sign = BEFORE.search(text[max(0, start - 24):start]).groups()
-    cue = bool(re.search("pass|secret|token|key|auth|bearer|cred", word, re.I))
+    cue = bool(re.search(CUE, word, re.I))
     return [f"cue:{cue}:{sign}", f"quoted:{text[start - 1:start] in ('\"', chr(39)) and text[end:end + 1] in ('\"', chr(39))}"]
 
 
