@@ -30,8 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any ten-word window of a benchmark item."""
-    found = contamination.benchmark_overlap(docs, read(spark, data_dir, "benchmark"))
+    """Documents without any ten-word window of a benchmark item.
+
+    Shorter items have no such window and reject nothing: their few words also stand in clean documents.
+    """
+    items = read(spark, data_dir, "benchmark").where(F.size(contamination.word_hashes("text")) >= 10)
+    found = contamination.benchmark_overlap(docs, items, window=10)
     return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
