@@ -36,6 +36,20 @@ def url_form(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host, path))
 
 
+def link_address(target: Column, url: Column) -> Column:
+    """The full address of a link target on the page ``url``; null for targets such as ``mailto:``."""
+    path = F.regexp_extract(target, r"^[^?#]*", 0)
+    folder = F.concat(F.regexp_extract(url_path(url), r"(?s)^(.*)/", 1), F.lit("/"))
+    full = F.when(path == "", url_path(url)).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    steps = F.aggregate(F.split(full, "/"), F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done)
+                        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                        .otherwise(F.concat(done, F.array(step))))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+            .when(~target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"),
+                  F.concat(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), F.array_join(steps, "/"))))
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], page_id: str = "page_id", url: str = "url",
                html: str = "html") -> DataFrame:
     """Judge each page: page_id, host, path, rule (null if none fits) and verdict.
@@ -54,8 +68,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], page_id: str
     judged = known.withColumns({"rule": chosen, "ruling": ruling})
     targets = F.array_union(F.regexp_extract_all("html", F.lit(CANONICAL), F.lit(1)),
                             F.regexp_extract_all("html", F.lit(REFRESH), F.lit(1)))
-    links = (page.select(url_form(F.col("url")).alias("a"), F.explode(targets).alias("target"))
-             .select("a", url_form(F.col("target")).alias("b")).where("a is not null and b is not null"))
+    links = (page.select("url", F.explode(targets).alias("target"))
+             .select(url_form(F.col("url")).alias("a"), url_form(link_address(F.col("target"), F.col("url"))).alias("b"))
+             .where("a is not null and b is not null"))
     aliases = connected_components(links)
     grouped = judged.join(aliases.withColumnRenamed("node", "form"), "form", "left") \
         .withColumn("component", F.coalesce("component", "form"))
