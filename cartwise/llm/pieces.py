@@ -1,11 +1,10 @@
 """SentencePiece encoding and decoding of whole texts.
 
-Each task treats the distinct words of its rows as a small lattice: spans of
-bounded length are looked up in the piece table, and the spans that are pieces
-are folded into the word's segmentation. The models handled here rank their
-pieces by merge order, so the fold joins the adjacent pair with the best score
-until none is a piece; the result equals the library's own. Words repeat, so
-their ids are kept in a cache of bounded size.
+The models handled here rank their pieces by merge order. Each word starts as
+single characters, and the adjacent pair that forms the piece with the best
+score is joined until no pair is a piece; the result equals the library's own.
+Texts are encoded one by one in Arrow-batched tasks. Words repeat, so their ids
+are kept in a cache of bounded size.
 """
 
 from __future__ import annotations
