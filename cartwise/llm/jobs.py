@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import (contamination, language, metric_tree, near_duplicates, pieces, quality, secret_spans, toxicity,
+from cartwise.llm import (contamination, hard_negatives as negatives, language, metric_tree, near_duplicates, pieces, quality, secret_spans, toxicity,
                           url_rules)
 from cartwise.llm.common import doc_bucket, read
 
@@ -87,6 +87,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_tree.top_inner_products(stored, stored.where("vec_id % 50 = 0"), k=5)
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negatives for every hundredth embedding, scored in steps of 1/256.
+
+    The label of every seventh embedding is moved on by one, which stands for label noise.
+    """
+    finite = lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))
+    stored = read(spark, data_dir, "embeddings").select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.when(finite(x), F.floor(x.cast("double") * 256))).alias("vector"))
+    return negatives.mine_hard_negatives(stored, F.col("vec_id") % 100 == 0)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
