@@ -53,3 +53,19 @@ def append_columns(df: DataFrame, fields: list[T.StructField],
 def doc_bucket(doc_id: str, modulus: int):
     """A stable split of documents: CRC-32 of the id's decimal text, modulo ``modulus``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % modulus
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, spread_by: str, how: str = "left") -> DataFrame:
+    """Join rows with the one row of ``groups`` that has their key, although a few keys may hold most rows.
+
+    ``size`` is the column of ``groups`` that counts a key's rows. Keys with more
+    than a thousandth of all rows, of which there are fewer than a thousand, are
+    dealt over all shuffle partitions by ``spread_by``.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    hot = F.col(size) * 1000 > total
+    marked = rows.join(F.broadcast(groups.where(hot).select(*keys, F.lit(True).alias("_hot"))), keys, "left")
+    dealt = marked.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(parts))).otherwise(0).cast("int"))
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(groups.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_hot", "_salt")

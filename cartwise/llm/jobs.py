@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import (contamination, hard_negatives as negatives, language, metric_tree, near_duplicates, pieces, quality, secret_spans, toxicity,
-                          url_rules)
+                          url_rules, warc_bundles)
 from cartwise.llm.common import doc_bucket, read
+from cartwise.session import new_work_dir
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
 
 
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive every crawled page in WARC bundles and list what the archives hold."""
+    index = warc_bundles.write_bundles(read(spark, data_dir, "pages"), out_dir or new_work_dir(spark, "warc"))
+    return warc_bundles.read_bundles(index, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
