@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import (contamination, hard_negatives as negatives, language, metric_tree, near_duplicates, pieces, quality, secret_spans, toxicity,
-                          url_rules, warc_bundles)
+from cartwise.llm import (contamination, hard_negatives as negatives, language, metric_tree, near_duplicates, pieces,
+                          prefix_trie, quality, secret_spans, toxicity, url_rules, warc_bundles)
 from cartwise.llm.common import doc_bucket, read
 from cartwise.session import new_work_dir
 
@@ -107,6 +107,17 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return negatives.mine_hard_negatives(stored, F.col("vec_id") % 100 == 0)
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefixes that conversations share when each continues the one that opens its block of twenty ids.
+
+    The first zero to three turns come from that opening conversation, the rest are its own.
+    """
+    turns = read(spark, data_dir, "conversations")
+    conv_id = F.col("conv_id")
+    forks = turns.select("conv_id", (conv_id - conv_id % 20).alias("base_id"), doc_bucket("conv_id", 4).alias("head")).distinct()
+    return prefix_trie.prefix_trie(turns, forks)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
