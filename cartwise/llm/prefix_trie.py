@@ -160,8 +160,9 @@ def _members(turns: DataFrame, forks: DataFrame, bases: tuple[int, ...]) -> Data
         (depth == F.col("full")).alias("ends")]
     own = suffix.select(*columns(F.col("conv_id"), F.col("taken") + F.col("position") - F.col("skipped"), product("upto"), product("before"), words, F.col("conv_id")))
     plain = lambda c: [F.col(f"{c}_{p}") for p in PARTS]
-    heads = held.where("taken > 0").select(F.col("conv_id").alias("fork_id"), F.col("base_id").alias("conv_id"), "taken", "full")
-    head = (light.join(heads, "conv_id").where("position <= taken")
+    heads = held.where("taken > 0").select(F.col("conv_id").alias("fork_id"), F.col("base_id").alias("conv_id"), "full",
+                                          F.explode(F.sequence(F.lit(1).cast("long"), "taken")).alias("position"))
+    head = (light.join(heads, ["conv_id", "position"])
             .select(*columns(F.col("fork_id"), F.col("position"), plain("upto"), plain("before"), F.col("words"), F.col("conv_id"))))
     none = F.lit(None).cast("long")
     root = held.select("conv_id", *[F.lit(0).cast("long").alias(c) for c in NODE], none.alias("above_a"), none.alias("above_b"),
@@ -247,7 +248,7 @@ def prefix_trie(turns: DataFrame, forks: DataFrame, seed: int = 1) -> DataFrame:
         .select("conv_id", "fork.*")
     while True:
         chosen = random.Random(seed)
-        bases = tuple(chosen.randrange(2**20, p - 1) for p in PRIMES)
+        bases = tuple(chosen.randrange(2, p - 1) for p in PRIMES)
         stored = _numbered_turns(turns, bases)
         members = _members(stored, forks, bases)
         above = F.struct("above_a", "above_b")
