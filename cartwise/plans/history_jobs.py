@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cartwise.operators import features, sampling
-from cartwise.plans.common import DEFAULT_AS_OF, HISTORY_POOL, Inputs
+from cartwise.operators import baskets, features, sampling
+from cartwise.plans.common import DEFAULT_AS_OF, HISTORY_POOL, TOP_K, Inputs
 from cartwise.session import new_work_dir
 from cartwise.sources import sinks
 from cartwise.sources.tables import read_basket_csv
@@ -100,3 +100,14 @@ def user_top_items(spark: SparkSession, data_dir: str, k: int = HISTORY_POOL) ->
 def reorder_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return features.reorder_rate_by_department(t.clean, t.table("departments"))
+
+
+def bought_together(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """For every product, the products most often in the same orders, for a "bought together" shelf."""
+    return baskets.bought_together(Inputs(spark, data_dir).prior, k)
+
+
+def replenishment_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat purchases per user and product, and whether the usual gap has passed again."""
+    t = Inputs(spark, data_dir)
+    return baskets.replenishment_due(t.prior, t.orders)

@@ -60,6 +60,19 @@ USER_VECTORS = T.StructType([
     T.StructField("cached_at", T.TimestampType()),
 ])
 
+# What the 8-bit model returns for users.
+INT8_USER_VECTORS = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("embedding", EMBEDDING),
+])
+
+# One delivered CSV file per row.
+CATALOG_EXPORTS = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("exported_at", T.TimestampType()),
+    T.StructField("content", T.StringType()),
+])
+
 GROUP_ASSIGNMENTS = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("experiment_id", T.StringType()),
@@ -105,6 +118,8 @@ TABLES: dict[str, T.StructType] = {
     "prior_lines": ORDER_LINES,
     "train_lines": ORDER_LINES,
     "user_vectors": USER_VECTORS,
+    "int8_user_vectors": INT8_USER_VECTORS,
+    "catalog_exports": CATALOG_EXPORTS,
     "group_assignments": GROUP_ASSIGNMENTS,
     "raw_events": RAW_EVENTS,
     "request_log": REQUEST_LOG,

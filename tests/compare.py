@@ -8,7 +8,8 @@ import math
 import duckdb
 
 TABLES = ["departments", "aisles", "grocery_products", "product_vectors", "basket_orders", "prior_lines",
-          "train_lines", "user_vectors", "group_assignments", "raw_events", "request_log"]
+          "train_lines", "user_vectors", "int8_user_vectors", "catalog_exports", "group_assignments", "raw_events",
+          "request_log"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
