@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.functions.expressions import is_usable_vector
-from cartwise.operators import catalog, evaluation, ltr, ranking, retrieval, sampling, towers
+from cartwise.operators import catalog, evaluation, factors, ltr, ranking, retrieval, sampling, towers
 from cartwise.plans import retrieval_jobs
 from cartwise.plans.common import DEFAULT_AS_OF, HISTORY_POOL, SERVING_POOL, TOP_K, Inputs
 from cartwise.session import new_work_dir
@@ -156,3 +156,11 @@ def recommend_with_ranker(spark: SparkSession, data_dir: str, n_trees: int = 250
     model_dir = ltr.fit_lambdamart(_with_target(features, t), ranking.FEATURE_ORDER, n_trees=n_trees)
     scored = ltr.score_candidates(features, model_dir).select("user_id", "product_id", "retrieval_rank", "relevance")
     return ranking.blend_and_rank(scored, t.products, F.col("relevance"), k)
+
+
+def factor_recommendations(spark: SparkSession, data_dir: str, k: int = TOP_K, out_dir: str | None = None) -> DataFrame:
+    """Every buyer's best products by factorised purchase counts; the factors are saved under the tables' own ids."""
+    out_dir = out_dir or new_work_dir(spark, "purchase-factors")
+    pairs = sinks.stage(Inputs(spark, data_dir).store.pair_stats, "factor-counts")
+    users, products = (spark.read.parquet(sinks.write_snapshot(f, out_dir, n)) for f, n in zip(factors.fit_factors(pairs), ("users", "products")))
+    return factors.recommend_from_factors(users, products, k)
