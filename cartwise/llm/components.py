@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.common import staged
+from cartwise.llm.common import discard, staged
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -14,13 +14,13 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Alternates two rewrites until nothing changes: link each node's larger
     neighbours to its smallest one, then its smaller neighbours likewise. Both
     keep components intact, shrink paths by half a pass, and leave stars around
-    the minima. Each pass is written to the shared folder. Loops, repeated edges
-    and edges with a null end add nothing; no edges give no rows.
+    the minima. Each pass is written to the shared folder in place of the last
+    one. Loops, repeated edges and edges with a null end add nothing; no edges
+    give no rows.
     """
     now = staged(edges.where(F.col(a) != F.col(b))
                  .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "components")
-    mark = _mark(now)
-    while True:
+    while not _are_stars(now):
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         larger = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -28,14 +28,14 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         after = (larger.join(low, "u")
                  .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
                          F.col("m").alias("v")).distinct())
-        now = staged(after, "components")
-        before, mark = mark, _mark(now)
-        if mark == before:
-            break
+        before, now = now, staged(after, "components")
+        discard(before)
     return (now.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionByName(now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
 
 
-def _mark(edges: DataFrame) -> tuple:
-    """Count and order-free checksum of an edge set."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every larger end has one edge and is no edge's smaller end."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("up")).distinct())
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").isEmpty()

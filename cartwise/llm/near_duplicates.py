@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwise.llm.common import append_columns, staged
+from cartwise.llm.common import append_columns, discard, staged
 from cartwise.llm.components import connected_components
 from cartwise.llm.shingles import mix, shingle_set
 from cartwise.session import ship_package
@@ -167,11 +167,14 @@ def meetings(keyed: DataFrame, limit: int, name: str) -> tuple[DataFrame, DataFr
     """Candidate pairs (a < b) of small key groups, and (node, pivot) rows of large ones.
 
     ``part`` names the component that a set is known to belong to; sets of one
-    part need not meet.
+    part need not meet. Where ``open``, ``lead`` and ``part`` are missing, every set may
+    meet every other.
     """
-    parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = staged(keyed.select("key", "node", "open", "lead", "part")
-                 .repartitionByRange(parts, "key", "node").sortWithinPartitions("key", "node")
+    # Constants are added after the shuffle; without a fixed number of partitions, small rounds run in few tasks.
+    ranged = keyed.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    if "part" not in keyed.columns:
+        ranged = ranged.withColumns({"open": F.lit(1), "lead": F.lit(1), "part": F.col("node")})
+    met = staged(ranged.select("key", "node", "open", "lead", "part")
                  .mapInArrow(_meet(limit), "key long, a long, b long, open int, lead int, part long"), name)
     large = met.where("key is not null").select("key", F.col("a").alias("node"), "open", "lead", "part")
     useful = (large.groupBy("key").agg(F.min("node").alias("pivot"), F.min("part").alias("part"), F.max("part").alias("other"),
@@ -271,10 +274,10 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
     spark = docs.sparkSession
     ship_package(spark)
     sized = staged(shingle_keys(docs, k, similarity, doc_id, text), "near-duplicate-keys")
-    keyed = (sized.where("node is not null").select("node", F.explode("keys").alias("key"))
-             .select("key", "node", F.lit(1).alias("open"), F.lit(1).alias("lead"), F.col("node").alias("part")))
     limit = SMALL_GROUP
-    pairs, stars = meetings(keyed, limit, "near-duplicate-meetings")
+    pairs, stars = meetings(sized.where("node is not null").select(F.explode("keys").alias("key"), "node"), limit, "near-duplicate-meetings")
+    with_keys, sized = sized, staged(sized.drop("keys"), "near-duplicate-sizes")
+    discard(with_keys)
     nodes = reduce(DataFrame.unionByName, [pairs.select(F.col("a").alias("node")), pairs.select(F.col("b").alias("node")),
                                            stars.select("node"), stars.select(F.col("pivot").alias("node"))]).distinct()
     # Aggregated before the join, so that many copies of one text shrink before they are shuffled.
@@ -283,7 +286,8 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
     links = staged(_verified(pairs, sets, similarity), "near-duplicate-links")
     if not stars.isEmpty():  # later rounds only concern sets of large groups
         grouped = stars.select("node").unionByName(stars.select(F.col("pivot").alias("node"))).distinct()
-        sets = staged(sets.join(grouped, "node", "left_semi"), "near-duplicate-sets")
+        all_sets, sets = sets, staged(sets.join(grouped, "node", "left_semi"), "near-duplicate-sets")
+        discard(all_sets)
     while not stars.isEmpty():
         compared = staged(
             stars.where("node <> pivot").join(sets, "node").withColumnRenamed("elements", "x")
