@@ -6,7 +6,8 @@ one cell at most, so the number of differing cells never exceeds the symmetric
 difference. Two sets that link can differ in ``d`` shingles at most; hence of
 ``B`` cells at least ``B - d`` agree, and if every set offers its ``d + 1``
 fullest cells as keys, linked sets meet on at least one. Candidates are then
-verified on the full sets.
+compared by a second sketch of one parity bit per cell, whose Hamming distance is
+also at most the symmetric difference, and what is left is verified on the full sets.
 
 Keys that many sets share (a family of near copies) are never expanded to all
 pairs. Each such group is compared with one member, the pivot, and described by
@@ -27,6 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,8 @@ from cartwise.session import ship_package
 BAND_RATIO = 1.6
 #: Groups of up to this many sets are compared pair by pair; each later round allows four times as many.
 SMALL_GROUP = 8
+#: Buckets in which the frequency of shingles is counted, a power of two.
+COUNT_BUCKETS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -88,21 +92,33 @@ def sketch_keys(elements: np.ndarray, similarity: Similarity) -> np.ndarray:
     return np.unique(np.concatenate(keys)) if keys else elements[:0]
 
 
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
+    """Two to four bits per element, in 64-bit words: each holds the parity of the elements dealt to it.
+
+    Twice as many bits hold the same sketch: XOR-ing their halves gives the shorter one.
+    """
+    bits = max(64, 1 << (2 * len(elements) - 1).bit_length())
+    place = (mix(elements + np.uint64(2)) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def shingle_keys(docs: DataFrame, k: int, similarity: Similarity, doc_id: str, text: str) -> DataFrame:
-    """Per document: set size, a hash that names its shingle set (null if empty), and its keys."""
+    """Per document: set size, a hash that names its shingle set (null if empty), its parity sketch and its keys."""
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        sizes, names, keys = [], [], []
+        sizes, names, sketches, keys = [], [], [], []
         for value in batch.column(1).to_pylist():
             elements = shingle_set(value, k)
             sizes.append(len(elements))
             names.append(set_name(elements) if len(elements) else None)
+            sketches.append(parity_sketch(elements))
             keys.append(sketch_keys(elements, similarity).view(np.int64))
-        return [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+        return [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(sketches, pa.list_(pa.int64())),
+                pa.array(keys, pa.list_(pa.int64()))]
 
     return append_columns(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
         [T.StructField("n_shingles", T.LongType()), T.StructField("node", T.LongType()),
-         T.StructField("keys", T.ArrayType(T.LongType()))], compute).drop("text")
+         T.StructField("sketch", T.ArrayType(T.LongType())), T.StructField("keys", T.ArrayType(T.LongType()))], compute).drop("text")
 
 
 def set_name(elements: np.ndarray) -> int:
@@ -194,58 +210,95 @@ def meetings(keyed: DataFrame, limit: int, name: str) -> tuple[DataFrame, DataFr
     return pairs, stars
 
 
-def difference_keys(x: np.ndarray, pivot: np.ndarray, similarity: Similarity) -> tuple[bool, np.ndarray, int, int]:
-    """Whether ``x`` links with the pivot, its differences from it, and how many it must offer.
+@dataclass
+class Differences:
+    """What one set offers after its comparison with a pivot.
 
-    Of its differences in a common order (rarest first), ``x`` offers the first
-    ``keep``, and at least one of any two linked sets meets the other within its
-    first ``lead``. Both follow from the least number of differences they share.
+    ``ranked`` holds all its differences; of them, in a common order (rarest first),
+    it offers the first ``keep``, and at least one of any two linked sets meets the
+    other within its first ``lead``. ``own`` keys are offered as they are. For a set
+    that is ``far`` from the pivot they are enough, so it has no ranked ones.
     """
-    added, missing = np.setdiff1d(x, pivot, assume_unique=True), np.setdiff1d(pivot, x, assume_unique=True)
+
+    linked: bool
+    far: bool
+    own: np.ndarray
+    ranked: np.ndarray
+    keep: int = 0
+    lead: int = 0
+
+
+def element_counts(sets: DataFrame) -> np.ndarray:
+    """How many sets hold an element, counted for buckets of elements. The table has a fixed size."""
+    found = (sets.select(F.explode("elements").alias("e")).groupBy(F.col("e").bitwiseAND(F.lit(COUNT_BUCKETS - 1)).alias("bucket"))
+             .agg(F.count("*").alias("n")).toArrow())
+    counts = np.zeros(COUNT_BUCKETS, np.int64)
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def difference_keys(x: np.ndarray, pivot: np.ndarray, similarity: Similarity, salt: np.uint64, counts: np.ndarray) -> Differences:
+    """Compare a set with a pivot and choose the keys on which it meets its partners.
+
+    A partner shares at least ``least`` elements with ``x``. If fewer of them can lie in
+    the pivot, some are elements that only ``x`` and its partner add to it. So ``x`` offers
+    its additions, those in rare buckets first, but for the last that must be shared; a
+    partner close to the pivot has few additions and offers them all.
+    """
+    added = np.setdiff1d(x, pivot, assume_unique=True)
+    own = mix(mix(added) ^ salt)
+    least = -(-len(x) * similarity.num // similarity.den)
+    shared = least - (len(x) - len(added))
+    if shared >= 1:
+        return Differences(False, True, own[np.lexsort((own, counts[added & np.uint64(COUNT_BUCKETS - 1)]))[:len(added) - shared + 1]], own[:0])
+    missing = np.setdiff1d(pivot, x, assume_unique=True)
     apart = len(added) + len(missing)
-    linked = apart <= similarity.most_apart(len(x), len(pivot))
-    differences = np.concatenate([mix(added), mix(missing + np.uint64(1))])
-    if linked:  # a partner that matters lies beyond the pivot's reach
+    ranked = np.concatenate([own, mix(mix(missing + np.uint64(1)) ^ salt)])
+    if apart <= similarity.most_apart(len(x), len(pivot)):  # a partner that matters lies beyond the pivot's reach
         slack = (len(pivot) - len(x)) * (similarity.den - similarity.num) // (similarity.den + similarity.num)
-        shared = max(1, -(-(apart + 1 + slack) // 2))
-        keep = lead = apart - shared + 1
-    else:
-        most = len(x) * (similarity.den - similarity.num) // similarity.num
-        keep, lead = min(apart, most + 1), min(apart, most // 2 + 1)
-    return linked, differences, max(0, keep), max(0, lead)
+        keep = max(0, apart - max(1, -(-(apart + 1 + slack) // 2)) + 1)
+        return Differences(True, False, own, ranked, keep, keep)
+    most = len(x) * (similarity.den - similarity.num) // similarity.num
+    return Differences(False, False, own, ranked, min(apart, most + 1), min(apart, most // 2 + 1))
+
+
+_COMPARED = "node long, pivot long, linked boolean, far boolean, own array<long>, ranked array<long>, n_keep int, n_lead int"
 
 
-def _compare(similarity: Similarity):
+def _compare(similarity: Similarity, counts: Broadcast):
     """Rows (node, pivot, set, pivot_set) to the link flag and the keys of the next round."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {"node": batch.column(0), "pivot": batch.column(1)}
-            linked, keys, keeps, leads = [], [], [], []
+            found = []
             for k in range(batch.num_rows):
                 x, p = (batch.column(c)[k].values.to_numpy().view(np.uint64) for c in (2, 3))
-                link, found, keep, lead = difference_keys(x, p, similarity)
-                salt = np.uint64(rows["pivot"][k].as_py() & (2**64 - 1))
-                linked.append(link)
-                keys.append(mix(found ^ salt).view(np.int64))
-                keeps.append(keep)
-                leads.append(lead)
+                found.append(difference_keys(x, p, similarity, np.uint64(batch.column(1)[k].as_py() & (2**64 - 1)), counts.value))
+            keys = lambda name: pa.array([getattr(f, name).view(np.int64) for f in found], pa.list_(pa.int64()))
+            plain = lambda name, kind: pa.array([getattr(f, name) for f in found], kind)
             yield pa.RecordBatch.from_arrays(
-                [rows["node"], rows["pivot"], pa.array(linked), pa.array(keys, pa.list_(pa.int64())),
-                 pa.array(keeps, pa.int32()), pa.array(leads, pa.int32())],
-                ["node", "pivot", "linked", "keys", "n_keep", "n_lead"])
+                [batch.column(0), batch.column(1), plain("linked", pa.bool_()), plain("far", pa.bool_()), keys("own"), keys("ranked"),
+                 plain("keep", pa.int32()), plain("lead", pa.int32())],
+                ["node", "pivot", "linked", "far", "own", "ranked", "n_keep", "n_lead"])
     return run
 
 
-def rarest_differences(compared: DataFrame) -> DataFrame:
-    """Each set's offered differences from its pivot, the rarest among the pivot's group first."""
-    each = compared.select("node", "pivot", F.explode("keys").alias("key"))
+def offered_differences(compared: DataFrame) -> DataFrame:
+    """The keys (key, node, open, lead) that sets offer after their comparison with a pivot.
+
+    Sets near a pivot rank their differences from it, the rarest in its group first.
+    """
+    own = compared.select(F.explode("own").alias("key"), "node", (~F.col("linked")).cast("int").alias("open"), F.col("far").cast("int").alias("lead"), "far")
+    near = compared.where("not far")
+    each = near.select("node", "pivot", F.explode("ranked").alias("key"))
     counted = each.join(each.groupBy("key").agg(F.count("*").alias("n")), "key")
     ranked = counted.groupBy("node", "pivot").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("ranked"))
-    return (compared.drop("keys").join(ranked, ["node", "pivot"])
-            .select("node", "linked", "n_lead", F.posexplode(F.slice("ranked", 1, F.col("n_keep"))).alias("rank", "d"))
-            .where("d.n > 1")
-            .select(F.col("d.key").alias("key"), "node", (~F.col("linked")).cast("int").alias("open"),
-                    (F.col("rank") < F.col("n_lead")).cast("int").alias("lead")))
+    first = (near.select("node", "pivot", "linked", "n_keep", "n_lead").join(ranked, ["node", "pivot"])
+             .select("node", "linked", "n_lead", F.posexplode(F.slice("ranked", 1, F.col("n_keep"))).alias("rank", "d"))
+             .select(F.col("d.key").alias("key"), "node", (~F.col("linked")).cast("int").alias("open"),
+                     (F.col("rank") < F.col("n_lead")).cast("int").alias("lead")))
+    # A key may be among both; it then leads if it does in one of them.
+    close = first.unionByName(own.where("not far").drop("far")).groupBy("key", "node").agg(F.max("open").alias("open"), F.max("lead").alias("lead"))
+    return own.where("far").drop("far").unionByName(close)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, k: int, doc_id: str, text: str) -> DataFrame:
@@ -276,8 +329,10 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
     sized = staged(shingle_keys(docs, k, similarity, doc_id, text), "near-duplicate-keys")
     limit = SMALL_GROUP
     pairs, stars = meetings(sized.where("node is not null").select(F.explode("keys").alias("key"), "node"), limit, "near-duplicate-meetings")
-    with_keys, sized = sized, staged(sized.drop("keys"), "near-duplicate-sizes")
+    sketches = staged(sized.where("node is not null").select("node", "sketch", F.col("n_shingles").alias("size")).dropDuplicates(["node"]), "near-duplicate-sketches")
+    with_keys, sized = sized, staged(sized.drop("keys", "sketch"), "near-duplicate-sizes")
     discard(with_keys)
+    pairs = staged(_likely(pairs, sketches, similarity), "near-duplicate-pairs")
     nodes = reduce(DataFrame.unionByName, [pairs.select(F.col("a").alias("node")), pairs.select(F.col("b").alias("node")),
                                            stars.select("node"), stars.select(F.col("pivot").alias("node"))]).distinct()
     # Aggregated before the join, so that many copies of one text shrink before they are shuffled.
@@ -288,21 +343,21 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
         grouped = stars.select("node").unionByName(stars.select(F.col("pivot").alias("node"))).distinct()
         all_sets, sets = sets, staged(sets.join(grouped, "node", "left_semi"), "near-duplicate-sets")
         discard(all_sets)
+        counts = spark.sparkContext.broadcast(element_counts(sets))
     while not stars.isEmpty():
         compared = staged(
-            stars.where("node <> pivot").join(sets, "node").withColumnRenamed("elements", "x")
+            stars.where("node <> pivot").join(sets.withColumnRenamed("elements", "x"), "node")
             .join(sets.select(F.col("node").alias("pivot"), F.col("elements").alias("p")), "pivot")
             .select("node", "pivot", "x", "p")
-            .mapInArrow(_compare(similarity), "node long, pivot long, linked boolean, keys array<long>, n_keep int, n_lead int"),
-            "near-duplicate-stars")
+            .mapInArrow(_compare(similarity, counts), _COMPARED), "near-duplicate-stars")
         found = connected_components(links.unionByName(
             compared.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))))
         limit *= 4
-        keyed = (rarest_differences(compared).join(found, "node", "left")
+        keyed = (offered_differences(compared).join(found, "node", "left")
                  .withColumn("part", F.coalesce("component", "node")))
         pairs, stars = meetings(keyed, limit, "near-duplicate-meetings")
         links = staged(found.select(F.col("component").alias("a"), F.col("node").alias("b"))
-                       .unionByName(_verified(pairs, sets, similarity)), "near-duplicate-links")
+                       .unionByName(_verified(_likely(pairs, sketches, similarity), sets, similarity)), "near-duplicate-links")
     found = connected_components(links)
     grouped = (sized.select("doc_id", "n_shingles", "node").join(found, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
@@ -311,6 +366,19 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _likely(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidate pairs whose sketches do not rule out a link. A sketch has a thirtieth of the size of its set."""
+    side = lambda s: sketches.select(F.col("node").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("size").alias(f"size_{s}"))
+    half = lambda s, start: F.slice(s, start, (F.size(s) / 2).cast("int"))
+    fold = lambda s, other: F.when(F.size(s) > F.size(other), F.zip_with(half(s, F.lit(1)), half(s, (F.size(s) / 2 + 1).cast("int")),
+                                                                         lambda p, q: p.bitwiseXOR(q))).otherwise(F.col(s))
+    distance = F.aggregate(F.zip_with(fold("sketch_a", "sketch_b"), fold("sketch_b", "sketch_a"), lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                           F.lit(0), lambda total, n: total + n)
+    within = lambda apart: apart * (similarity.den + similarity.num) <= (F.col("size_a") + F.col("size_b")) * (similarity.den - similarity.num)
+    # Sets of sizes that can link have sketches of the same length, or one of half the other's.
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(within(F.abs(F.col("size_a") - F.col("size_b")))).where(within(distance)).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidate pairs whose full sets reach the similarity."""
     a = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
