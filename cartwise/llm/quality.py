@@ -75,6 +75,7 @@ def co_train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, rounds:
     Each round, each view passes on its surest ``share`` of the unlabelled ones.
     Without both good and bad labels there is nothing to learn, and no model.
     """
+    docs = docs.drop("quality")  # the labels' column of that name counts
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     counts = {r["quality"]: r["count"] for r in docs.select("doc_id").join(known, "doc_id", "left").groupBy("quality").count().collect()}
     labelled, rest = sum(n for q, n in counts.items() if q is not None), counts.get(None, 0)

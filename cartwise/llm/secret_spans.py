@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.llm.common import append_columns
+from cartwise.session import ship_package
 
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -154,8 +155,10 @@ def fit_field(docs: DataFrame, text: str = "text", max_rows: int = 5_000) -> Tag
     """Learn the field from the pattern-marked texts of about ``max_rows`` documents.
 
     The documents are a hash sample of the whole table, half of them with a
-    pattern match if there are as many. Without any match the field tags nothing.
+    pattern match if there are as many; of their token chains, the ``max_rows`` most
+    frequent ones are learned from. Every text is tagged all the same. Without any match the field tags nothing.
     """
+    ship_package(docs.sparkSession)
     held = docs.select(F.col(text).alias("text")).where("text is not null")
     marked = F.col("text").rlike(r"[0-9a-f]{32}|AKIA[A-Z0-9]{12}|(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]")
     counts = held.groupBy(marked.alias("marked")).count().collect()
