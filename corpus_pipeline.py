@@ -17,7 +17,8 @@ from cartwise.llm.jobs import default_piece_model
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from all labels, does not reject."""
     model = toxicity.fit_toxicity(toxicity.toxicity_labels(docs, read(spark, data_dir, "labels")))
-    return toxicity.score_toxicity(docs, model, score="toxicity_score").where("toxicity_score < 0.5").select(*docs.columns)
+    score = max(docs.columns, key=len) + "_toxicity"  # a name that no column of the documents has
+    return toxicity.score_toxicity(docs, model, score=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
