@@ -10,10 +10,12 @@ compared by a second sketch of one parity bit per cell, whose Hamming distance i
 also at most the symmetric difference, and what is left is verified on the full sets.
 
 Keys that many sets share (a family of near copies) are never expanded to all
-pairs. Each such group is compared with one member, the pivot, and described by
-its differences from it. If ``y`` does not link with the pivot, any ``x`` that
-links with ``y`` shares differences with it, and few sets share the same rare
-difference. So the differences are the keys of the next round.
+pairs. Each such group is described by its base, the elements that more than half
+of its sets hold. Two sets link only if their differences from the base are few
+for their sizes, or partly the same. In the first case both also link with the
+one set of the group that lies closest to the base for its size; in the second they
+share a difference, and few sets share the same rare one. So every set is joined
+to that closest one if it can be, and the differences are the keys of the next round.
 
 Only connections count, so after each round the sets that links already join,
 directly or through others, are told apart no more: their pairs are skipped, and
@@ -212,20 +214,24 @@ def meetings(keyed: DataFrame, limit: int, name: str) -> tuple[DataFrame, DataFr
 
 @dataclass
 class Differences:
-    """What one set offers after its comparison with a pivot.
+    """How one set differs from the base of its group.
 
-    ``ranked`` holds all its differences; of them, in a common order (rarest first),
-    it offers the first ``keep``, and at least one of any two linked sets meets the
-    other within its first ``lead``. ``own`` keys are offered as they are. For a set
-    that is ``far`` from the pivot they are enough, so it has no ranked ones.
+    Two sets of weights that add up to zero or less link. ``ranked`` holds the
+    differences to choose keys from, and ``own`` keys are offered as they are. For a
+    set that is ``far`` from the base they are enough, so it has no ranked ones.
     """
 
-    linked: bool
+    weight: int
     far: bool
     own: np.ndarray
     ranked: np.ndarray
-    keep: int = 0
-    lead: int = 0
+
+
+def group_bases(members: DataFrame) -> DataFrame:
+    """Per group (pivot), the elements that more than half of its sets hold."""
+    held = members.select("pivot", F.explode("elements").alias("e")).groupBy("pivot", "e").agg(F.count("*").alias("held"))
+    return (held.join(members.groupBy("pivot").agg(F.count("*").alias("n")), "pivot").where("2 * held > n")
+            .groupBy("pivot").agg(F.collect_list("e").alias("base")))
 
 
 def element_counts(sets: DataFrame) -> np.ndarray:
@@ -237,65 +243,79 @@ def element_counts(sets: DataFrame) -> np.ndarray:
     return counts
 
 
-def difference_keys(x: np.ndarray, pivot: np.ndarray, similarity: Similarity, salt: np.uint64, counts: np.ndarray) -> Differences:
-    """Compare a set with a pivot and choose the keys on which it meets its partners.
+def differences(x: np.ndarray, base: np.ndarray, similarity: Similarity, salt: np.uint64, counts: np.ndarray) -> Differences:
+    """Compare a set with the base of its group.
 
     A partner shares at least ``least`` elements with ``x``. If fewer of them can lie in
-    the pivot, some are elements that only ``x`` and its partner add to it. So ``x`` offers
+    the base, some are elements that only ``x`` and its partner add to it. So ``x`` offers
     its additions, those in rare buckets first, but for the last that must be shared; a
-    partner close to the pivot has few additions and offers them all.
+    partner close to the base has few additions and offers them all.
     """
-    added = np.setdiff1d(x, pivot, assume_unique=True)
+    added = np.setdiff1d(x, base, assume_unique=True)
     own = mix(mix(added) ^ salt)
-    least = -(-len(x) * similarity.num // similarity.den)
-    shared = least - (len(x) - len(added))
+    inside = len(x) - len(added)
+    apart = len(added) + len(base) - inside
+    weight = apart * (similarity.den + similarity.num) - len(x) * (similarity.den - similarity.num)
+    shared = -(-len(x) * similarity.num // similarity.den) - inside
     if shared >= 1:
-        return Differences(False, True, own[np.lexsort((own, counts[added & np.uint64(COUNT_BUCKETS - 1)]))[:len(added) - shared + 1]], own[:0])
-    missing = np.setdiff1d(pivot, x, assume_unique=True)
-    apart = len(added) + len(missing)
-    ranked = np.concatenate([own, mix(mix(missing + np.uint64(1)) ^ salt)])
-    if apart <= similarity.most_apart(len(x), len(pivot)):  # a partner that matters lies beyond the pivot's reach
-        slack = (len(pivot) - len(x)) * (similarity.den - similarity.num) // (similarity.den + similarity.num)
-        keep = max(0, apart - max(1, -(-(apart + 1 + slack) // 2)) + 1)
-        return Differences(True, False, own, ranked, keep, keep)
-    most = len(x) * (similarity.den - similarity.num) // similarity.num
-    return Differences(False, False, own, ranked, min(apart, most + 1), min(apart, most // 2 + 1))
+        rare = np.lexsort((own, counts[added & np.uint64(COUNT_BUCKETS - 1)]))
+        return Differences(weight, True, own[rare[:len(added) - shared + 1]], own[:0])
+    missing = np.setdiff1d(base, x, assume_unique=True)
+    return Differences(weight, False, own, np.concatenate([own, mix(mix(missing + np.uint64(1)) ^ salt)]))
 
 
-_COMPARED = "node long, pivot long, linked boolean, far boolean, own array<long>, ranked array<long>, n_keep int, n_lead int"
+_COMPARED = "node long, pivot long, weight long, far boolean, own array<long>, ranked array<long>"
 
 
 def _compare(similarity: Similarity, counts: Broadcast):
-    """Rows (node, pivot, set, pivot_set) to the link flag and the keys of the next round."""
+    """Rows (node, pivot, set, base) to the differences of the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for k in range(batch.num_rows):
-                x, p = (batch.column(c)[k].values.to_numpy().view(np.uint64) for c in (2, 3))
-                found.append(difference_keys(x, p, similarity, np.uint64(batch.column(1)[k].as_py() & (2**64 - 1)), counts.value))
+                x, base = (batch.column(c)[k].values.to_numpy().view(np.uint64) for c in (2, 3))
+                found.append(differences(x, base, similarity, np.uint64(batch.column(1)[k].as_py() & (2**64 - 1)), counts.value))
             keys = lambda name: pa.array([getattr(f, name).view(np.int64) for f in found], pa.list_(pa.int64()))
-            plain = lambda name, kind: pa.array([getattr(f, name) for f in found], kind)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), plain("linked", pa.bool_()), plain("far", pa.bool_()), keys("own"), keys("ranked"),
-                 plain("keep", pa.int32()), plain("lead", pa.int32())],
-                ["node", "pivot", "linked", "far", "own", "ranked", "n_keep", "n_lead"])
+                [batch.column(0), batch.column(1), pa.array([f.weight for f in found], pa.int64()),
+                 pa.array([f.far for f in found], pa.bool_()), keys("own"), keys("ranked")],
+                ["node", "pivot", "weight", "far", "own", "ranked"])
     return run
 
 
+def with_closest(compared: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the set ``closest`` to the base of each group, whether a set is ``linked`` with it, and ``n_keep``.
+
+    Linked sets ``x`` and ``y`` share at least (weight of x + weight of y) / 2 (den + num)
+    differences. No weight is below the closest set's, and pairs that are both linked with
+    that set need not meet; so ``least`` is the number that ``x`` shares with any partner
+    that matters. In an order common to all, the first ``n_keep`` differences of both then
+    have one in common. Groups in which all sets are linked offer nothing.
+    """
+    groups = compared.groupBy("pivot").agg(F.min(F.struct("weight", "node")).alias("low"), F.max("weight").alias("high"))
+    groups = groups.select("pivot", F.col("low.node").alias("closest"), F.col("low.weight").alias("low"), "high")
+    linked = F.col("weight") + F.col("low") <= 0
+    needed = F.col("weight") + F.when(linked, 1 - F.col("low")).otherwise(F.col("low"))
+    least = F.ceil(needed / (2 * (similarity.den + similarity.num)))
+    keep = F.when(F.col("high") + F.col("low") > 0, F.greatest(F.lit(0), F.size("ranked") - least + 1)).otherwise(0)
+    return (compared.join(groups, "pivot").withColumns({"linked": linked, "n_keep": keep.cast("int"), "done": F.col("high") + F.col("low") <= 0})
+            .drop("low", "high"))
+
+
 def offered_differences(compared: DataFrame) -> DataFrame:
-    """The keys (key, node, open, lead) that sets offer after their comparison with a pivot.
+    """The keys (key, node, open, lead) that sets offer after their comparison with a base.
 
-    Sets near a pivot rank their differences from it, the rarest in its group first.
+    Sets near a base rank their differences from it, the rarest in its group first.
     """
-    own = compared.select(F.explode("own").alias("key"), "node", (~F.col("linked")).cast("int").alias("open"), F.col("far").cast("int").alias("lead"), "far")
+    compared = compared.where("not done").withColumn("open", (~F.col("linked")).cast("int"))
+    own = compared.select(F.explode("own").alias("key"), "node", "open", F.col("far").cast("int").alias("lead"), "far")
     near = compared.where("not far")
     each = near.select("node", "pivot", F.explode("ranked").alias("key"))
     counted = each.join(each.groupBy("key").agg(F.count("*").alias("n")), "key")
     ranked = counted.groupBy("node", "pivot").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("ranked"))
-    first = (near.select("node", "pivot", "linked", "n_keep", "n_lead").join(ranked, ["node", "pivot"])
-             .select("node", "linked", "n_lead", F.posexplode(F.slice("ranked", 1, F.col("n_keep"))).alias("rank", "d"))
-             .select(F.col("d.key").alias("key"), "node", (~F.col("linked")).cast("int").alias("open"),
-                     (F.col("rank") < F.col("n_lead")).cast("int").alias("lead")))
+    first = (near.select("node", "pivot", "open", "n_keep").join(ranked, ["node", "pivot"])
+             .select("node", "open", F.explode(F.slice("ranked", 1, F.col("n_keep"))).alias("d"))
+             .select(F.col("d.key").alias("key"), "node", "open", F.lit(1).alias("lead")))
     # A key may be among both; it then leads if it does in one of them.
     close = first.unionByName(own.where("not far").drop("far")).groupBy("key", "node").agg(F.max("open").alias("open"), F.max("lead").alias("lead"))
     return own.where("far").drop("far").unionByName(close)
@@ -334,24 +354,24 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, similarity: Similarit
     discard(with_keys)
     pairs = staged(_likely(pairs, sketches, similarity), "near-duplicate-pairs")
     nodes = reduce(DataFrame.unionByName, [pairs.select(F.col("a").alias("node")), pairs.select(F.col("b").alias("node")),
-                                           stars.select("node"), stars.select(F.col("pivot").alias("node"))]).distinct()
+                                           stars.select("node")]).distinct()
     # Aggregated before the join, so that many copies of one text shrink before they are shuffled.
     wanted = sized.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node")
     sets = staged(_sets(docs, wanted, k, doc_id, text), "near-duplicate-sets")
     links = staged(_verified(pairs, sets, similarity), "near-duplicate-links")
     if not stars.isEmpty():  # later rounds only concern sets of large groups
-        grouped = stars.select("node").unionByName(stars.select(F.col("pivot").alias("node"))).distinct()
-        all_sets, sets = sets, staged(sets.join(grouped, "node", "left_semi"), "near-duplicate-sets")
+        all_sets, sets = sets, staged(sets.join(stars, "node", "left_semi"), "near-duplicate-sets")
         discard(all_sets)
         counts = spark.sparkContext.broadcast(element_counts(sets))
     while not stars.isEmpty():
+        members = stars.join(sets, "node")
         compared = staged(
-            stars.where("node <> pivot").join(sets.withColumnRenamed("elements", "x"), "node")
-            .join(sets.select(F.col("node").alias("pivot"), F.col("elements").alias("p")), "pivot")
-            .select("node", "pivot", "x", "p")
-            .mapInArrow(_compare(similarity, counts), _COMPARED), "near-duplicate-stars")
+            members.join(group_bases(members), "pivot", "left")
+            .select("node", "pivot", "elements", F.coalesce("base", F.array().cast("array<long>")).alias("base"))
+            .mapInArrow(_compare(similarity, counts), _COMPARED), "near-duplicate-differences")
+        compared = with_closest(compared, similarity)
         found = connected_components(links.unionByName(
-            compared.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))))
+            compared.where("linked").select(F.col("closest").alias("a"), F.col("node").alias("b"))))
         limit *= 4
         keyed = (offered_differences(compared).join(found, "node", "left")
                  .withColumn("part", F.coalesce("component", "node")))
