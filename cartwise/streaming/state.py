@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -96,36 +98,43 @@ def apply_requests(user_id: int, group: str | None, assigned_us: int | None, n_n
 STICKY_OUT = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("group_name", T.StringType()),
     T.StructField("assigned_us", T.LongType()), T.StructField("n_new", T.LongType()),
-    T.StructField("pending", T.ArrayType(T.LongType())),
+    T.StructField("pending", T.ArrayType(T.LongType())), T.StructField("requested", T.ArrayType(T.LongType())),
+    T.StructField("late", T.BooleanType()),
 ])
+#: ``until_us``: when neither the assignment nor the stored one that it replaced can hold any more; 0 before there is one.
 STICKY_STATE = T.StructType([
     T.StructField("group_name", T.StringType()), T.StructField("assigned_us", T.LongType()),
-    T.StructField("n_new", T.LongType()), T.StructField("pending", T.ArrayType(T.LongType())),
+    T.StructField("until_us", T.LongType()), T.StructField("pending", T.ArrayType(T.LongType())),
 ])
 
 
 def _sticky_fn(key, pdfs, state):
-    user_id = int(key[0])
-    if state.exists:
-        group, assigned_us, n_new, pending = state.get
-        pending = list(pending)
-    else:
-        group, assigned_us, n_new, pending = None, None, 0, []
+    """Apply the requests that the watermark has passed; drop the state once its assignment has expired."""
+    user_id, watermark_us = int(key[0]), state.getCurrentWatermarkMs() * 1000
+    group, assigned_us, until_us, pending = state.get if state.exists else (None, None, 0, [])
+    requested: list[int] = []
     for pdf in pdfs:
-        if not state.exists and group is None and len(pdf) and pd.notna(pdf["init_group"].iloc[0]):
+        if not until_us and len(pdf) and pd.notna(pdf["init_group"].iloc[0]):
             group = pdf["init_group"].iloc[0]
             assigned_us = int(pd.Timestamp(pdf["init_assigned_at"].iloc[0]).value // 1000)
-        pending.extend(int(v) for v in pdf["t_us"].to_numpy())
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    pending.sort()
-    ready = [t for t in pending if t <= watermark_us]
-    pending = [t for t in pending if t > watermark_us]
-    group, assigned_us, n_new = apply_requests(user_id, group, assigned_us, n_new, ready)
-    state.update((group, assigned_us, n_new, pending))
-    if pending:
-        state.setTimeoutTimestamp(max(pending[0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame({"user_id": [user_id], "group_name": [group], "assigned_us": [assigned_us],
-                        "n_new": [n_new], "pending": [pending]})
+            until_us = assigned_us + TTL_US
+        requested.extend(int(v) for v in pdf["t_us"].to_numpy())
+    in_time = [t for t in requested if t > watermark_us]
+    ready = sorted(t for t in pending if t <= watermark_us)
+    pending = sorted([t for t in pending if t > watermark_us] + in_time)
+    group, assigned_us, n_new = apply_requests(user_id, group, assigned_us, 0, ready)
+    if group is not None:
+        until_us = max(until_us, assigned_us + TTL_US)
+    if pending or until_us > watermark_us:
+        state.update((group, assigned_us, until_us, pending))
+        wake_us = pending[0] if pending else until_us
+        state.setTimeoutTimestamp(max(wake_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+    elif state.exists:
+        state.remove()
+    if requested or ready:
+        yield pd.DataFrame({"user_id": [user_id], "group_name": [group], "assigned_us": pd.array([assigned_us], "Int64"),
+                            "n_new": [n_new], "pending": [pending], "requested": [requested],
+                            "late": [len(in_time) < len(requested)]})
 
 
 def sticky_assignment_stream(stream: DataFrame, initial: DataFrame, out_root: str, checkpoint: str,
@@ -133,18 +142,26 @@ def sticky_assignment_stream(stream: DataFrame, initial: DataFrame, out_root: st
     """Per-user assignment state driven by valid events, applied in event-time order.
 
     Requests that arrive out of order wait in the user's state until the
-    watermark passes them, then are applied in time order; the state is
-    emitted (with any still-pending times) whenever it changes. The stored
-    assignment of a user enters with the user's first request through a
+    watermark passes them, then are applied in time order. What changes is
+    emitted, with the times of the batch's requests. State is removed when its
+    assignment expires, so it holds the users of about the last week only. The
+    stored assignment of a user enters with the user's first request through a
     stream-static join.
+
+    Requests older than the watermark are not applied here, but emitted and
+    marked as late; :func:`read_sticky_states` replays the users that have any.
     """
     ship_package(stream.sparkSession)
     init = (initial.where(F.col("experiment_id") == experiment_id)
             .select("user_id", F.col("group_name").alias("init_group"), F.col("assigned_at").alias("init_assigned_at")))
-    requests = (ex.valid_events(ex.validate_events(stream))
-                .select("user_id", "arrived_at", F.unix_micros("arrived_at").alias("t_us"))
-                .withWatermark("arrived_at", lateness)
-                .join(init, "user_id", "left"))
+    timed = (ex.valid_events(ex.validate_events(stream))
+             .select("user_id", "arrived_at", F.unix_micros("arrived_at").alias("t_us"))
+             .withWatermark("arrived_at", lateness))
+    # Keyed state drops rows whose event time is behind the watermark. The function tells late requests
+    # apart itself, so it gets an event time that never is.
+    requests = (timed.withColumn("event_time", F.greatest("arrived_at", F.lit("2200-01-01").cast("timestamp")))
+                .withMetadata("event_time", timed.schema["arrived_at"].metadata)
+                .drop("arrived_at").join(init, "user_id", "left"))
     states = (requests.groupBy("user_id")
               .applyInPandasWithState(_sticky_fn, STICKY_OUT, STICKY_STATE, "update",
                                       GroupStateTimeout.EventTimeTimeout))
@@ -165,18 +182,44 @@ def _finish_pending(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["user_id", "group_name", "assigned_us", "n_new"])
 
 
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Assignments from requests sorted by user and time; only one user's assignment is held at a time."""
+    user, now = None, (None, None, 0)
+    row = lambda: pd.DataFrame({"user_id": [user], "group_name": [now[0]], "assigned_us": [now[1]], "n_new": [now[2]]})
+    for pdf in batches:
+        for user_id, rows in pdf.groupby("user_id", sort=False):
+            if user_id != user:
+                if user is not None:
+                    yield row()
+                stored = rows.iloc[0]
+                user = int(user_id)
+                now = (None, None, 0) if pd.isna(stored["init_group"]) else (stored["init_group"], int(stored["init_us"]), 0)
+            now = apply_requests(user, *now, rows["t_us"].to_numpy())
+    if user is not None:
+        yield row()
+
+
 def read_sticky_states(spark: SparkSession, out_root: str, initial: DataFrame,
                        experiment_id: str = ex.DEFAULT_EXPERIMENT) -> DataFrame:
     """Final state per user: the last emitted state with its pending requests applied,
-    plus users of the initial state that made no request."""
-    latest = latest_per_key(committed(spark, out_root, "states", STICKY_OUT), ["user_id"])
+    plus users of the initial state that made no request.
+
+    Users with a late request are replayed from the times of all their requests.
+    """
     schema = "user_id bigint, group_name string, assigned_us bigint, n_new bigint"
-    finished = (latest.repartition("user_id")
+    stored = initial.where(F.col("experiment_id") == experiment_id)
+    emitted = committed(spark, out_root, "states", STICKY_OUT)
+    totals = emitted.groupBy("user_id").agg(F.sum("n_new").alias("n_new"), F.max("late").alias("late"))
+    latest = latest_per_key(emitted.drop("n_new", "late", "requested"), ["user_id"]).join(totals.where("not late"), "user_id")
+    finished = (latest.repartition("user_id").select("user_id", "group_name", "assigned_us", "n_new", "pending")
                 .mapInPandas(lambda it: (_finish_pending(p) for p in it), schema))
-    streamed = finished.select("user_id", "group_name", F.timestamp_micros("assigned_us").alias("assigned_at"),
-                               "n_new")
-    untouched = (initial.where(F.col("experiment_id") == experiment_id)
-                 .join(streamed.select("user_id"), "user_id", "left_anti")
+    replayed = (emitted.join(totals.where("late").select("user_id"), "user_id")
+                .select("user_id", F.explode("requested").alias("t_us"))
+                .join(stored.select("user_id", F.col("group_name").alias("init_group"), F.unix_micros("assigned_at").alias("init_us")),
+                      "user_id", "left")
+                .repartition("user_id").sortWithinPartitions("user_id", "t_us").mapInPandas(_replay, schema))
+    streamed = finished.unionByName(replayed).select(
+        "user_id", "group_name", F.timestamp_micros("assigned_us").alias("assigned_at"), "n_new")
+    untouched = (stored.join(emitted.select("user_id"), "user_id", "left_anti")
                  .select("user_id", "group_name", "assigned_at", F.lit(0).cast("long").alias("n_new")))
     return streamed.unionByName(untouched)
-
