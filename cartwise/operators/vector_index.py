@@ -1,7 +1,8 @@
 """A saved index of product vectors that grows with the catalog and is searched without building it again.
 
 The index folder holds the k-means cells, one Parquet folder per delivery of
-products with their cells, and the depth of search as a share of the catalog.
+products with their cells, a small sample of users, and how many products a search
+has to look at. That depth is measured again on the sample after each delivery.
 """
 
 from __future__ import annotations
@@ -9,20 +10,22 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import retrieval
 from cartwise.sources.sinks import stage, write_json_records, write_snapshot
 
 INDEXED = "product_id bigint, embedding array<float>, cell int"
+DEPTH = "n_products long, depth long, k int, target_recall double"
+SAMPLE_USERS = 256
 
 
 def build_index(items: DataFrame, users: DataFrame, path: str, k: int = 100, target_recall: float = 0.95) -> None:
     """Save an index of ``items`` (product_id, embedding) in the new folder ``path``.
 
-    There are about sqrt(n) cells. How much of the catalog a search has to look at
-    for ``target_recall`` is measured on a sample of users.
+    There are about sqrt(n) cells. Searches are made deep enough for ``target_recall``
+    of the ``k`` nearest products, as measured on a sample of ``users``.
     """
     feats = stage(retrieval.cell_features(items), "index-items")
     n_items = feats.count()
@@ -30,10 +33,22 @@ def build_index(items: DataFrame, users: DataFrame, path: str, k: int = 100, tar
         raise ValueError("an index needs at least one product to form its cells")
     model = retrieval.fit_cells(feats, max(1, round(math.sqrt(n_items))))
     model.save(f"{path}/cells")
+    users.select("user_id", "embedding").orderBy(F.xxhash64("user_id"), "user_id").limit(SAMPLE_USERS).write.parquet(f"{path}/users")
     write_snapshot(retrieval.cells_of(model, feats), path, "products")
-    held = indexed_products(items.sparkSession, path)
-    depth = retrieval.calibrate_probe(users, held, *retrieval.centers_and_sizes(model, held), k, target_recall)
-    write_json_records(items.sparkSession.createDataFrame([(min(1.0, depth / n_items),)], "share double"), f"{path}/depth")
+    _measure_depth(items.sparkSession, path, model, k, target_recall)
+
+
+def _measure_depth(spark: SparkSession, path: str, model: KMeansModel, k: int, target_recall: float) -> None:
+    held, users = indexed_products(spark, path), spark.read.parquet(f"{path}/users")
+    centers, sizes = retrieval.centers_and_sizes(model, held)
+    depth = retrieval.calibrate_probe(users, held, centers, sizes, k, target_recall, SAMPLE_USERS)
+    write_snapshot(spark.createDataFrame([(int(sizes.sum()), depth, k, target_recall)], DEPTH), path, "depth", fmt="json")
+
+
+def _depth(spark: SparkSession, path: str) -> Row:
+    """The depth measured on the largest catalog."""
+    return (spark.read.schema(DEPTH).option("recursiveFileLookup", True).json(f"{path}/depth")
+            .orderBy(F.desc("n_products"), F.desc("depth")).first())
 
 
 def indexed_products(spark: SparkSession, path: str) -> DataFrame:
@@ -47,6 +62,8 @@ def add_products(items: DataFrame, path: str) -> None:
     new = items.join(indexed_products(spark, path).select("product_id"), "product_id", "left_anti")
     model = KMeansModel.load(f"{path}/cells")
     write_snapshot(retrieval.cells_of(model, retrieval.cell_features(new)), path, "products")
+    built = _depth(spark, path)
+    _measure_depth(spark, path, model, built.k, built.target_recall)
 
 
 def search_index(users: DataFrame, path: str, k: int = 100, scored: Observation | None = None) -> DataFrame:
@@ -57,8 +74,7 @@ def search_index(users: DataFrame, path: str, k: int = 100, scored: Observation
     spark = users.sparkSession
     held = indexed_products(spark, path)
     centers, sizes = retrieval.centers_and_sizes(KMeansModel.load(f"{path}/cells"), held)
-    share = spark.read.schema("share double").json(f"{path}/depth").first()["share"]
-    return retrieval.search_cells(users, held, centers, sizes, k, math.ceil(share * int(sizes.sum())), scored=scored)
+    return retrieval.search_cells(users, held, centers, sizes, k, _depth(spark, path).depth, scored=scored)
 
 
 def search_and_report(users: DataFrame, path: str, out_dir: str, k: int = 100) -> DataFrame:
