@@ -116,7 +116,8 @@ def _search(queries: DataFrame, pages: DataFrame, nodes: dict, k: int, first_onl
     blocks = each.withColumn("block", block).groupBy("node", "block").agg(
         F.collect_list(F.struct("query_id", "vector", "least")).alias("held")).select(
         "node", F.col("held.query_id").alias("queries"), F.col("held.vector").alias("query_vectors"), F.col("held.least").alias("least"))
-    return planned, blocks.join(pages, "node").mapInArrow(_visit(k), "query_id long, vec_id long, score long")
+    # A query's vector is repeated for every node it visits, which Spark's size estimate leaves out: it would broadcast the blocks.
+    return planned, blocks.hint("merge").join(pages, "node").mapInArrow(_visit(k), "query_id long, vec_id long, score long")
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_id", vector: str = "vector") -> DataFrame:
