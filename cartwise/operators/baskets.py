@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.operators.features import held_by_order
+
 
 def baskets(lines: DataFrame) -> DataFrame:
     """Distinct (order, product) pairs, held by order."""
-    return lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").repartition("order_id").distinct()
+    return held_by_order(lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id")).distinct()
 
 
 def bought_together(lines: DataFrame, k: int = 10) -> DataFrame:

@@ -4,7 +4,7 @@
 import numpy as np
 import pandas as pd
 
-from cartwise.operators import experiments, requests
+from cartwise.operators import baskets, experiments, features, requests
 from cartwise.plans import request_jobs
 
 
@@ -50,3 +50,13 @@ def test_exact_p99_with_a_hot_group(spark):
     pdf = pd.DataFrame(rows, columns=["method", "path", "status", "latency_ms"])
     for path, part in pdf.groupby("path"):
         assert abs(got[path] - float(np.percentile(part["latency_ms"], 99))) < 1e-9 * max(1.0, got[path])
+
+
+def test_order_lines_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(features, "LINES_PER_TASK", 50)
+    parts = spark.sparkContext.defaultParallelism + 3
+    lines = spark.range(50 * parts).selectExpr("id div 4 as order_id", "id % 9 as product_id", "1 as add_to_cart_order", "0 as reordered")
+    twice = lines.unionByName(lines.where("order_id = 1"))
+    for dealt in (baskets.baskets(twice),):
+        assert dealt.rdd.getNumPartitions() >= parts
+        assert dealt.count() == 50 * parts
