@@ -57,6 +57,6 @@ def test_order_lines_are_dealt_by_their_number(spark, monkeypatch):
     parts = spark.sparkContext.defaultParallelism + 3
     lines = spark.range(50 * parts).selectExpr("id div 4 as order_id", "id % 9 as product_id", "1 as add_to_cart_order", "0 as reordered")
     twice = lines.unionByName(lines.where("order_id = 1"))
-    for dealt in (baskets.baskets(twice),):
+    for dealt in (features.distinct_lines(twice), baskets.baskets(twice)):
         assert dealt.rdd.getNumPartitions() >= parts
         assert dealt.count() == 50 * parts
