@@ -3,6 +3,7 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from cartwise.operators import baskets, experiments, features, requests
 from cartwise.plans import request_jobs
@@ -60,3 +61,24 @@ def test_order_lines_are_dealt_by_their_number(spark, monkeypatch):
     for dealt in (features.distinct_lines(twice), baskets.baskets(twice)):
         assert dealt.rdd.getNumPartitions() >= parts
         assert dealt.count() == 50 * parts
+
+
+def test_purchases_of_a_bestseller_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(features, "LINES_PER_TASK", 50)
+    lines = spark.createDataFrame([(o, p, 1, 0) for o in range(400) for p in (1, 2 + o)],
+                                  "order_id bigint, product_id bigint, add_to_cart_order int, reordered int")
+    orders = spark.createDataFrame([(o, o % 9, o) for o in range(400)], "order_id bigint, user_id bigint, order_number int")
+    products = spark.createDataFrame([(p, p % 5, p % 3, 1.0) for p in range(1, 402)],
+                                     "product_id bigint, aisle_id bigint, department_id bigint, margin double")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = features.clean_interactions(lines, orders, products).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 800 and all(r.aisle_id == r.product_id % 5 for r in rows)
+    tasks = [r.task for r in rows if r.product_id == 1]
+    assert max(tasks.count(t) for t in set(tasks)) < 300
