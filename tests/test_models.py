@@ -103,3 +103,23 @@ def test_ranker_jobs_run_end_to_end(spark, data_root):
     assert rows and all(1 <= r["rank"] <= 10 for r in rows)
     held = model_jobs.train_ranker(spark, data_dir, n_trees=2).collect()
     assert all(r.user_id % 5 == 0 for r in held)
+
+
+def test_each_user_trains_in_one_group(spark):
+    pairs = spark.createDataFrame([(b, u, (u * b) % 7, b % 2) for u in range(50) for b in range(20)],
+                                  "batch_id bigint, user_id bigint, product_id bigint, label int")
+    groups = towers.UserGroups.of(pairs, rows_per_group=100, most_groups=4)
+    assert groups.n == 4 and groups.rows.count() == 1000
+    assert groups.needed.where("kind = 'user'").count() == 50
+    assert groups.needed.where("kind = 'item'").count() <= 4 * 7
+
+
+def test_validation_loss_averages_batches(spark):
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(6, towers.DIM)) / 4, rng.normal(size=(5, towers.DIM)) / 4
+    rows = [(k % 3 if k < 30 else 0, int(rng.integers(0, 6)), int(rng.integers(0, 5)), k % 2) for k in range(50)]
+    table = lambda name, vectors: spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], f"{name} bigint, embedding array<float>")
+    got = towers.validation_loss(spark.createDataFrame(rows, "batch_id bigint, user_id bigint, product_id bigint, label int"),
+                                 table("user_id", users), table("product_idx", items)).first()
+    loss = lambda batch: np.mean([np.logaddexp(0, (1 - 2 * y) * (users[u] @ items[i])) for b, u, i, y in rows if b == batch])
+    assert got.n_batches == 3 and np.isclose(got.validation_loss, np.mean([loss(b) for b in range(3)]), atol=1e-5)
