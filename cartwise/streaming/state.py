@@ -15,7 +15,7 @@ from cartwise.operators import experiments as ex
 from cartwise.operators.requests import REQUEST_COLUMNS, THROTTLE_SCHEMA, TIE_ORDER
 from cartwise.session import ship_package
 from cartwise.streaming.commits import batch_writer, committed, latest_per_key
-from cartwise.streaming.events import DEFAULT_LATENESS
+from cartwise.streaming.events import DEFAULT_LATENESS, validate_stream
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("client_ip", T.StringType()),
@@ -154,7 +154,7 @@ def sticky_assignment_stream(stream: DataFrame, initial: DataFrame, out_root: st
     ship_package(stream.sparkSession)
     init = (initial.where(F.col("experiment_id") == experiment_id)
             .select("user_id", F.col("group_name").alias("init_group"), F.col("assigned_at").alias("init_assigned_at")))
-    timed = (ex.valid_events(ex.validate_events(stream))
+    timed = (ex.valid_events(validate_stream(stream))
              .select("user_id", "arrived_at", F.unix_micros("arrived_at").alias("t_us"))
              .withWatermark("arrived_at", lateness))
     # Keyed state drops rows whose event time is behind the watermark. The function tells late requests

@@ -84,3 +84,20 @@ def test_dense_ids_decode(spark):
     index = dense_index(spark.createDataFrame([(30,), (10,), (20,)], "product_id long"), "product_id", "product")
     encoded = spark.createDataFrame([(0,), (2,), (9,)], "product_idx long")
     assert {r.product_id for r in decode_ids(encoded, index, "product_idx", "product_id").collect()} == {10, 30, None}
+
+
+def test_one_drop_file_is_parsed_by_many_tasks_and_once(spark, tmp_path, monkeypatch):
+    inbox, out, checkpoint = (str(tmp_path / p) for p in ("inbox", "out", "checkpoint"))
+    _drop(spark, inbox, 0, range(40))
+    seen = []
+    commit = commits.commit_batch
+
+    def watch(spark, root, batch_id, outputs, partition_by=None):
+        seen.extend((df.rdd.getNumPartitions(), "from_json" in df._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0])
+                    for df in outputs.values())
+        return commit(spark, root, batch_id, outputs, partition_by)
+
+    monkeypatch.setattr(commits, "commit_batch", watch)
+    events.ingest_event_stream(spark.readStream.schema(RAW_EVENTS).parquet(f"{inbox}/*"), out, checkpoint)
+    assert len(seen) == 2 and all(tasks > 1 and not parses for tasks, parses in seen)
+    assert events.read_ingested(spark, out).count() == 40
