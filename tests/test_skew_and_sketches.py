@@ -82,3 +82,19 @@ def test_purchases_of_a_bestseller_spread_over_tasks(spark, monkeypatch):
     assert len(rows) == 800 and all(r.aisle_id == r.product_id % 5 for r in rows)
     tasks = [r.task for r in rows if r.product_id == 1]
     assert max(tasks.count(t) for t in set(tasks)) < 300
+
+
+def test_catalog_join_gets_more_tasks_with_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(features, "LINES_PER_TASK", 50)
+    lines = spark.range(2000).selectExpr("id as order_id", "id % 97 as product_id")
+    catalog = spark.range(97).selectExpr("id as product_id", "id % 5 as aisle_id")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold") if spark.conf.get(k, None)}
+    try:
+        for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+            spark.conf.set(name, "-1")
+        joined = features.join_catalog(lines, catalog, lines)
+        assert joined.rdd.getNumPartitions() >= 40
+        assert joined.where("aisle_id = product_id % 5").count() == 2000
+    finally:
+        for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+            spark.conf.set(name, before[name]) if name in before else spark.conf.unset(name)
