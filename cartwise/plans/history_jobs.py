@@ -72,7 +72,8 @@ def build_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None
     t = Inputs(spark, data_dir)
     clean_path = f"{out_dir}/clean_interactions"
     t.clean.write.mode("errorifexists").parquet(clean_path)
-    store = features.build_feature_store(spark.read.parquet(clean_path))
+    clean = spark.read.parquet(clean_path)
+    store = features.build_feature_store(clean, features.tasks_for(clean))
     for name, df in store.tables().items():
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     ids = sampling.user_and_product_index(t.orders, t.products)

@@ -98,3 +98,10 @@ def test_catalog_join_gets_more_tasks_with_more_lines(spark, monkeypatch):
     finally:
         for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
             spark.conf.set(name, before[name]) if name in before else spark.conf.unset(name)
+
+
+def test_pair_counts_are_dealt_over_the_given_tasks(spark):
+    clean = spark.range(3000).selectExpr("id % 100 as user_id", "id % 70 as product_id", "id as order_number")
+    pairs = features.pair_stats(clean, 40)
+    assert pairs.rdd.getNumPartitions() == 40
+    assert sorted(pairs.collect()) == sorted(features.pair_stats(clean).collect())
