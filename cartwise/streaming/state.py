@@ -101,40 +101,62 @@ STICKY_OUT = T.StructType([
     T.StructField("pending", T.ArrayType(T.LongType())), T.StructField("requested", T.ArrayType(T.LongType())),
     T.StructField("late", T.BooleanType()),
 ])
+#: Users share state in this many groups, because every call of a keyed state function takes milliseconds, whatever
+#: it does. The number is part of a checkpoint: users would lose their state if it changed.
+STATE_GROUPS = 1024
 #: ``until_us``: when neither the assignment nor the stored one that it replaced can hold any more; 0 before there is one.
-STICKY_STATE = T.StructType([
-    T.StructField("group_name", T.StringType()), T.StructField("assigned_us", T.LongType()),
+STICKY_STATE = T.StructType([T.StructField("users", T.ArrayType(T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("group_name", T.StringType()), T.StructField("assigned_us", T.LongType()),
     T.StructField("until_us", T.LongType()), T.StructField("pending", T.ArrayType(T.LongType())),
-])
+])))])
 
 
-def _sticky_fn(key, pdfs, state):
-    """Apply the requests that the watermark has passed; drop the state once its assignment has expired."""
-    user_id, watermark_us = int(key[0]), state.getCurrentWatermarkMs() * 1000
-    group, assigned_us, until_us, pending = state.get if state.exists else (None, None, 0, [])
-    requested: list[int] = []
-    for pdf in pdfs:
-        if not until_us and len(pdf) and pd.notna(pdf["init_group"].iloc[0]):
-            group = pdf["init_group"].iloc[0]
-            assigned_us = int(pd.Timestamp(pdf["init_assigned_at"].iloc[0]).value // 1000)
-            until_us = assigned_us + TTL_US
-        requested.extend(int(v) for v in pdf["t_us"].to_numpy())
+def _advance(user_id: int, now: tuple, stored: tuple[str, int] | None, requested: list[int], watermark_us: int) -> tuple[tuple | None, tuple | None]:
+    """Apply the requests of one user that the watermark has passed.
+
+    ``now`` is (group, assigned_us, until_us, pending). Returns what is left of it, None once the assignment has
+    expired, and the row to emit, if anything happened.
+    """
+    group, assigned_us, until_us, pending = now
+    if not until_us and stored:
+        group, assigned_us = stored
+        until_us = assigned_us + TTL_US
     in_time = [t for t in requested if t > watermark_us]
     ready = sorted(t for t in pending if t <= watermark_us)
     pending = sorted([t for t in pending if t > watermark_us] + in_time)
     group, assigned_us, n_new = apply_requests(user_id, group, assigned_us, 0, ready)
     if group is not None:
         until_us = max(until_us, assigned_us + TTL_US)
-    if pending or until_us > watermark_us:
-        state.update((group, assigned_us, until_us, pending))
-        wake_us = pending[0] if pending else until_us
+    emitted = (user_id, group, assigned_us, n_new, pending, requested, len(in_time) < len(requested)) if requested or ready else None
+    return (group, assigned_us, until_us, pending) if pending or until_us > watermark_us else None, emitted
+
+
+def _sticky_fn(key, pdfs, state):
+    """Advance all users of a group, and wake up when the next of them has something to do."""
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    users = {u[0]: tuple(u[1:]) for u in state.get[0]} if state.exists else {}
+    requested: dict[int, list[int]] = {}
+    stored: dict[int, tuple[str, int]] = {}
+    for pdf in pdfs:
+        for user_id, t_us, group, assigned_us in zip(*(pdf[c].tolist() for c in ("user_id", "t_us", "init_group", "init_us"))):
+            requested.setdefault(user_id, []).append(t_us)
+            if group is not None and user_id not in stored:
+                stored[user_id] = (group, int(assigned_us))
+    left, out = [], []
+    for user_id in users.keys() | requested.keys():
+        now, emitted = _advance(user_id, users.get(user_id, (None, None, 0, [])), stored.get(user_id), requested.get(user_id, []), watermark_us)
+        if now:
+            left.append((user_id, *now))
+        if emitted:
+            out.append(emitted)
+    if left:
+        state.update((left,))
+        wake_us = min(pending[0] if pending else until_us for *_, until_us, pending in left)
         state.setTimeoutTimestamp(max(wake_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
     elif state.exists:
         state.remove()
-    if requested or ready:
-        yield pd.DataFrame({"user_id": [user_id], "group_name": [group], "assigned_us": pd.array([assigned_us], "Int64"),
-                            "n_new": [n_new], "pending": [pending], "requested": [requested],
-                            "late": [len(in_time) < len(requested)]})
+    if out:
+        yield pd.DataFrame(out, columns=STICKY_OUT.names).astype({"assigned_us": "Int64"})
 
 
 def sticky_assignment_stream(stream: DataFrame, initial: DataFrame, out_root: str, checkpoint: str,
@@ -153,7 +175,7 @@ def sticky_assignment_stream(stream: DataFrame, initial: DataFrame, out_root: st
     """
     ship_package(stream.sparkSession)
     init = (initial.where(F.col("experiment_id") == experiment_id)
-            .select("user_id", F.col("group_name").alias("init_group"), F.col("assigned_at").alias("init_assigned_at")))
+            .select("user_id", F.col("group_name").alias("init_group"), F.unix_micros("assigned_at").alias("init_us")))
     timed = (ex.valid_events(validate_stream(stream))
              .select("user_id", "arrived_at", F.unix_micros("arrived_at").alias("t_us"))
              .withWatermark("arrived_at", lateness))
@@ -162,7 +184,7 @@ def sticky_assignment_stream(stream: DataFrame, initial: DataFrame, out_root: st
     requests = (timed.withColumn("event_time", F.greatest("arrived_at", F.lit("2200-01-01").cast("timestamp")))
                 .withMetadata("event_time", timed.schema["arrived_at"].metadata)
                 .drop("arrived_at").join(init, "user_id", "left"))
-    states = (requests.groupBy("user_id")
+    states = (requests.withColumn("user_group", F.pmod(F.xxhash64("user_id"), F.lit(STATE_GROUPS))).groupBy("user_group")
               .applyInPandasWithState(_sticky_fn, STICKY_OUT, STICKY_STATE, "update",
                                       GroupStateTimeout.EventTimeTimeout))
     query = (states.writeStream.outputMode("update")

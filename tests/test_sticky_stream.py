@@ -5,6 +5,7 @@ import json
 import os
 import shutil
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cartwise.operators import experiments as ex
@@ -57,5 +58,36 @@ def test_sticky_state_expires_and_late_requests_count(spark, tmp_path):
     got = state.read_sticky_states(spark, out, initial).withColumn("assigned_at", F.date_format("assigned_at", "yyyy-MM-dd HH:mm:ss"))
     assert {r.user_id: (r.group_name, r.assigned_at, r.n_new) for r in got.collect()} == {
         u: (g, str(t), n) for u, (g, t, n) in expected.items()}
-    held = {r.user_id for r in spark.read.format("statestore").load(earlier).select("key.user_id").collect()}
-    assert held == {1, 4, 5}
+    states = spark.read.format("statestore").load(earlier).select(F.explode("value.groupState.users").alias("u"))
+    held = [r.user_id for r in states.select("u.user_id").collect()]
+    assert sorted(held) == [1, 4, 5]
+
+
+class _State:
+    """Keyed state as a stream hands it to its function, held in memory."""
+
+    value, timeout, exists = None, None, False
+
+    @property
+    def get(self):
+        return self.value
+
+    def getCurrentWatermarkMs(self):
+        return 1_000
+
+    def setTimeoutTimestamp(self, at):
+        self.timeout = at
+
+    def update(self, value):
+        self.value, self.exists = value, True
+
+
+def test_one_call_advances_many_users():
+    held = _State()
+    held.update(([(1, None, None, 0, [900_000]), (2, None, None, 0, [3_000_000])],))
+    batch = pd.DataFrame({"user_id": [3, 4, 3], "t_us": [5_000_000, 2_000_000, 4_000_000], "init_group": [None, "treatment", None],
+                          "init_us": [None, 500_000, None]})
+    rows = {r.user_id: r for out in state._sticky_fn((7,), iter([batch]), held) for r in out.itertuples()}
+    assert {u: (r.group_name, r.n_new, r.pending) for u, r in rows.items()} == {
+        1: (state.parity(1), 1, []), 3: (None, 0, [4_000_000, 5_000_000]), 4: ("treatment", 0, [2_000_000])}
+    assert {u[0] for u in held.value[0]} == {1, 2, 3, 4} and held.timeout == 2_001
