@@ -105,3 +105,11 @@ def test_pair_counts_are_dealt_over_the_given_tasks(spark):
     pairs = features.pair_stats(clean, 40)
     assert pairs.rdd.getNumPartitions() == 40
     assert sorted(pairs.collect()) == sorted(features.pair_stats(clean).collect())
+
+
+def test_affinity_counts_are_dealt_over_the_given_tasks(spark):
+    clean = spark.range(3000).selectExpr("id % 100 as user_id", "id % 7 as aisle_id", "id % 3 as department_id")
+    for table in (features.aisle_affinity, features.department_affinity):
+        dealt = table(clean, 37)
+        assert dealt.rdd.getNumPartitions() == 37
+        assert dealt.exceptAll(table(clean)).isEmpty() and dealt.count() == table(clean).count()
